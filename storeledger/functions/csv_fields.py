@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from storeledger.schemas import NULL_TOKENS
 
-# One CSV field per match: a quoted field (only when it ends the field) or any
-# run of non-comma characters.
-FIELD_PATTERN = r'(?:^|,)(\s*"(?:[^"]|"")*"\s*(?=,|\z)|[^,]*)'
+# One CSV field per match, each introduced by a comma (the line is given a
+# leading comma first, so no match is empty): a quoted field, taken only when
+# it ends the field, or any run of non-comma characters.
+FIELD_PATTERN = r',(\s*"(?:[^"]|"")*"\s*(?=,|\z)|[^,]*)'
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -30,7 +31,7 @@ def strip_line_end(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Array of raw field texts of a CSV line (quotes still in place)."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def clean_field(raw: Column) -> Column:
