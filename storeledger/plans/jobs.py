@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from storeledger.operators import dimensions as dims
 from storeledger.operators import history as hist
 from storeledger.operators import ingest, modeling, quality, reports
+from storeledger.plans import batch, runs
 from storeledger.plans.layers import Layers
+from storeledger.schemas import HISTORY_COLUMNS
+from storeledger.session import new_run_dir
+from storeledger.streaming import feeds as streaming
 from storeledger.sources.files import landing_files as _landing_files
 
 # Instant at which ``fact_as_of`` reads the history (UTC).
@@ -360,3 +364,51 @@ def weekly_sales_forecast(spark, feeds_dir):
     """Sales forecast per store and department for the weeks after the last sales week."""
     lay = Layers(spark, feeds_dir)
     return modeling.weekly_sales_forecast(lay.merged_sales(), lay.merged_features())
+
+
+# -- stored runs ----------------------------------------------------------------
+
+def batch_load(spark, feeds_dir):
+    """Apply every delivery in turn to stored layer tables (restartable);
+    row counts of each table after each delivery."""
+    load = batch.run_batch_load(spark, feeds_dir, new_run_dir(spark, "batch-load"))
+    return load.counts()
+
+
+def layer_row_counts(spark, feeds_dir):
+    """Row count of every layer table after all deliveries."""
+    return runs.layer_row_counts(Layers(spark, feeds_dir))
+
+
+def full_reload(spark, feeds_dir):
+    """Rebuild every layer in one run at the last delivery; returns gold."""
+    return runs.full_reload(spark, feeds_dir, new_run_dir(spark, "full-reload"))
+
+
+def reports_run(spark, feeds_dir):
+    """Write the ten gold report tables in one job; their row counts."""
+    return runs.reports_run(spark, feeds_dir, new_run_dir(spark, "reports"))
+
+
+# -- streams ----------------------------------------------------------------------
+
+def stream_ingest_features(spark, feeds_dir):
+    """Typed feature rows written continuously by a stream over feature lines."""
+    out = new_run_dir(spark, "stream-features")
+    streaming.stream_features(spark, feeds_dir, out)
+    return streaming.streamed_features(spark, out)
+
+
+def stream_weekly_sales_totals(spark, feeds_dir):
+    """Total sales per week-ending date kept current by a stream over sales."""
+    out = new_run_dir(spark, "stream-totals")
+    streaming.stream_sales_totals(spark, feeds_dir, out)
+    return streaming.streamed_sales_totals(spark, out)
+
+
+def stream_sales_history(spark, feeds_dir):
+    """The fact history kept current by streams over sales and features."""
+    out = new_run_dir(spark, "stream-history")
+    load = streaming.stream_history(spark, feeds_dir, out)
+    last = load.done_times()[-1]
+    return load.table("fact_history", last).select(HISTORY_COLUMNS)
