@@ -83,7 +83,12 @@ def weekly_sales_forecast(merged_sales: DataFrame, merged_features: DataFrame,
     history at a date, for back-testing.  Each forecast week carries the
     store-week holiday flag when a feature row exists for it.
     """
-    sales = merged_sales.where(F.col("weekly_sales").isNotNull())
+    # Each row counts for its week-ending Friday (a few rows are dated on the
+    # Saturday after it).
+    week_end = F.next_day(F.date_sub("store_date", 7), "Fri")
+    sales = (merged_sales.where(F.col("weekly_sales").isNotNull())
+             .groupBy("store_id", "dept_id", week_end.alias("store_date"))
+             .agg(F.sum("weekly_sales").alias("weekly_sales")))
     if as_of is not None:
         sales = sales.where(F.col("store_date") <= F.lit(as_of).cast("date"))
     last = sales.agg(F.max("store_date").alias("d")).first()["d"]
