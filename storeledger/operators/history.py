@@ -110,27 +110,27 @@ def history_over_deliveries(sales_versions: DataFrame, feature_versions: DataFra
     row and its store-week's latest feature row up to t; it exists once both
     exist.  Because merged tables never lose keys, no key goes missing.
     """
-    sales = sales_versions.select(*SALES_KEY, "loaded_at",
-                                  F.struct(F.col("weekly_sales").alias("store_weekly_sales")).alias("_s"),
-                                  F.lit(None).alias("_f"))
+    s_type = "struct<store_weekly_sales:decimal(10,2)>"
     feat_struct = F.struct(*[F.col(r).alias(c) for r, c in _FEATURE_TO_FACT.items()])
-    keys = sales_versions.select(*SALES_KEY).distinct()
+    sales = sales_versions.select(
+        *SALES_KEY, "loaded_at",
+        F.struct(F.col("weekly_sales").alias("store_weekly_sales")).cast(s_type).alias("_s"))
+    # One feature event per fact key and feature version of its store-week.
     feats = (feature_versions.select(*STORE_WEEK_KEY, "loaded_at", feat_struct.alias("_f"))
-             .join(keys, STORE_WEEK_KEY)
-             .select(*SALES_KEY, "loaded_at", F.lit(None).alias("_s"), "_f"))
-    sales = sales.select(*SALES_KEY, "loaded_at", "_s",
-                         F.lit(None).cast(feats.schema["_f"].dataType).alias("_f"))
-    feats = feats.select(*SALES_KEY, "loaded_at",
-                         F.lit(None).cast(sales.schema["_s"].dataType).alias("_s"), "_f")
-    # One shuffle by the fact key serves the per-(key, delivery) combine and
-    # every window below.
-    events = sales.unionByName(feats).repartition(*SALES_KEY)
-    per_t = events.groupBy(*SALES_KEY, "loaded_at").agg(
-        F.first("_s", ignorenulls=True).alias("_s"), F.first("_f", ignorenulls=True).alias("_f"))
+             .join(sales_versions.select(*SALES_KEY), STORE_WEEK_KEY)
+             .select(*SALES_KEY, "loaded_at", "_f"))
+    events = (sales.select(*SALES_KEY, "loaded_at", "_s",
+                           F.lit(None).cast(feats.schema["_f"].dataType).alias("_f"))
+              .unionByName(feats.select(*SALES_KEY, "loaded_at", F.lit(None).cast(s_type).alias("_s"), "_f")))
+    # A RANGE frame makes every event of one delivery see all of that
+    # delivery's values, so ties need no separate combine step; the repeated
+    # rows of one delivery carry equal values, so at most the first of them
+    # differs from its predecessor and opens a version.
     w = Window.partitionBy(*SALES_KEY).orderBy("loaded_at")
-    carried = per_t.select(*SALES_KEY, "loaded_at",
-                           F.last("_s", ignorenulls=True).over(w).alias("_s"),
-                           F.last("_f", ignorenulls=True).over(w).alias("_f"))
+    upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = events.select(*SALES_KEY, "loaded_at",
+                            F.last("_s", ignorenulls=True).over(upto).alias("_s"),
+                            F.last("_f", ignorenulls=True).over(upto).alias("_f"))
     present = carried.where(F.col("_s").isNotNull() & F.col("_f").isNotNull()).select(
         *SALES_KEY, "loaded_at", F.col("_s.store_weekly_sales").alias("store_weekly_sales"),
         *[F.col(f"_f.{c}").alias(c) for c in FACT_FEATURES])
@@ -138,8 +138,9 @@ def history_over_deliveries(sales_versions: DataFrame, feature_versions: DataFra
     cmp = present.select("*", prev.alias("_p"))
     starts = cmp.where(F.col("_p").isNull() | any_differs(
         [F.col(c) for c in FACT_MEASURES], [F.col(f"_p.{c}") for c in FACT_MEASURES]))
-    versions = starts.select(*SALES_KEY, *FACT_MEASURES, F.col("loaded_at").alias("valid_from"),
-                             F.lead("loaded_at").over(w).alias("valid_to"))
+    versions = starts.select(
+        *SALES_KEY, *FACT_MEASURES, F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(w).alias("valid_to"))
     return versions.select(*[F.col(c) for c in FACT_SOURCE_COLUMNS[:-2]],
                            F.col("valid_from").alias("insert_date"),
                            F.col("valid_from").alias("update_date"),

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.functions.columns import any_differs, strip_whitespace
+from storeledger.functions.columns import strip_whitespace
 from storeledger.functions.csv_fields import (clean_field, parse_field, parse_whole_number,
                                               split_fields, strip_line_end)
 from storeledger.schemas import (FEATURE_FIELDS, RAW_SALES_COLUMNS, RAW_STORES_COLUMNS,
@@ -31,15 +31,22 @@ class IngestResult:
 def _single_value(df: DataFrame, key: list[str], values: list[str]):
     """Group rows by key: the shared value when all copies agree, else ambiguous.
 
-    Returns (agreed, ambiguous_keys).  Copies agree when the minimum and the
-    maximum of the value tuple are equal, NULL equal to NULL; this needs only
-    min and max, which combine before the shuffle.
+    Returns (agreed, ambiguous_keys).  Copies agree when, for every value
+    column, its minimum equals its maximum and it is NULL in none or all of
+    the rows.  These are fixed-width aggregates, so Spark hash-aggregates them
+    and combines partial results before the shuffle.
     """
-    tup = F.struct(*[F.col(v) for v in values])
-    g = df.groupBy(*key).agg(F.min(tup).alias("_lo"), F.max(tup).alias("_hi"))
-    differs = any_differs([F.col(f"_lo.{v}") for v in values], [F.col(f"_hi.{v}") for v in values])
-    agreed = g.where(~differs).select(*key, *[F.col(f"_lo.{v}").alias(v) for v in values])
-    ambiguous = g.where(differs).select(*key)
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for v in values:
+        aggs += [F.min(v).alias(f"_lo_{v}"), F.max(v).alias(f"_hi_{v}"), F.count(v).alias(f"_c_{v}")]
+    g = df.groupBy(*key).agg(*aggs)
+    agree = None
+    for v in values:
+        ok = (((F.col(f"_c_{v}") == 0) | (F.col(f"_c_{v}") == F.col("_n")))
+              & F.col(f"_lo_{v}").eqNullSafe(F.col(f"_hi_{v}")))
+        agree = ok if agree is None else agree & ok
+    agreed = g.where(agree).select(*key, *[F.col(f"_lo_{v}").alias(v) for v in values])
+    ambiguous = g.where(~agree).select(*key)
     return agreed, ambiguous
 
 
@@ -92,6 +99,16 @@ def ingest_sales(dept_sales: DataFrame) -> IngestResult:
     return IngestResult(accepted, rejected)
 
 
+def _once(df: DataFrame, keep: list[str], exprs: list) -> DataFrame:
+    """Add ``exprs`` computed exactly once per row.
+
+    They are produced by a one-row generator, whose outputs the optimizer can
+    neither inline into later expressions nor push filters beneath, so an
+    expensive parse is not repeated for every column that refers to it.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*exprs))))
+
+
 def parse_feature_lines(feature_lines: DataFrame) -> DataFrame:
     """Every data line split, cleaned and typed, with a rejection reason or NULL.
 
@@ -99,32 +116,27 @@ def parse_feature_lines(feature_lines: DataFrame) -> DataFrame:
     first that applies: 'field_count' (not 12 fields), 'null_key' (store or
     date NULL), 'bad_value' (a non-NULL field does not parse).
     """
+    keep = ["file_name", "line_no", "loaded_at", "line"]
     text = strip_line_end(F.col("line"))
-    body = (feature_lines.where((F.col("line_no") != 1) & (F.trim(text) != ""))
-            .select("file_name", "line_no", "loaded_at", "line",
-                    F.transform(split_fields(text), clean_field).alias("_f")))
-    cleaned = body.select("file_name", "line_no", "loaded_at", "line",
-                          F.size("_f").alias("_n"),
-                          *[F.get(F.col("_f"), i).alias(f"_t{i}")
-                            for i in range(len(FEATURE_FIELDS))])
+    body = feature_lines.where((F.col("line_no") != 1) & (F.trim(text) != ""))
+    cleaned = _once(body, keep, [F.transform(split_fields(text), clean_field).alias("_f")])
+    texts = [F.get(F.col("_f"), i) for i in range(len(FEATURE_FIELDS))]
     typed = []
-    for i, (name, spark_type) in enumerate(FEATURE_FIELDS):
-        text_i = F.col(f"_t{i}")
+    for (name, spark_type), text_i in zip(FEATURE_FIELDS, texts):
         if name in ("cpi", "unemployment"):
             typed.append(parse_whole_number(text_i).alias(name))
         else:
             typed.append(parse_field(text_i, spark_type).alias(name))
-    parsed = cleaned.select("*", *typed)
     bad = None
-    for i, (name, _) in enumerate(FEATURE_FIELDS):
-        b = F.col(f"_t{i}").isNotNull() & F.col(name).isNull()
+    for (name, spark_type), text_i in zip(FEATURE_FIELDS, texts):
+        b = text_i.isNotNull() & F.col(name).isNull()
         bad = b if bad is None else bad | b
-    reason = (F.when(F.col("_n") != len(FEATURE_FIELDS), F.lit("field_count"))
-              .when(F.col("_t0").isNull() | F.col("_t1").isNull(), F.lit("null_key"))
-              .when(bad, F.lit("bad_value")))
+    parsed = _once(cleaned, keep + ["_f"], typed)
     names = [n for n, _ in FEATURE_FIELDS]
-    return parsed.select("file_name", "line_no", "loaded_at", "line", *names,
-                         reason.alias("reason"))
+    reason = (F.when(F.size("_f") != len(FEATURE_FIELDS), F.lit("field_count"))
+              .when(texts[0].isNull() | texts[1].isNull(), F.lit("null_key"))
+              .when(bad, F.lit("bad_value")))
+    return parsed.select(*keep, *names, reason.alias("reason"))
 
 
 def ingest_features(feature_lines: DataFrame) -> IngestResult:

@@ -25,16 +25,16 @@ def latest_as_of(versions: DataFrame, key: list[str], as_of=None,
                  order_col: str = "loaded_at") -> DataFrame:
     """Per key, the row with the greatest ``order_col`` not after ``as_of``.
 
-    ``versions`` has at most one row per key and ``order_col``.  The maximum of
-    a struct led by ``order_col`` picks the row; it aggregates partially before
-    the shuffle, so a key with many versions never gathers them in one place.
+    ``versions`` has at most one row per key and ``order_col``.  Each value is
+    taken with ``max_by`` on ``order_col`` (NULL values included), which Spark
+    hash-aggregates and combines before the shuffle, so a key with many
+    versions never gathers them in one place.
     """
     if as_of is not None:
         versions = versions.where(F.col(order_col) <= ts_value(as_of))
     values = [c for c in versions.columns if c not in key and c != order_col]
-    best = F.max(F.struct(F.col(order_col), *[F.col(c) for c in values])).alias("_best")
-    return versions.groupBy(*key).agg(best).select(
-        *key, *[F.col(f"_best.{c}").alias(c) for c in values], F.col(f"_best.{order_col}").alias(order_col))
+    return versions.groupBy(*key).agg(
+        *[F.max_by(c, order_col).alias(c) for c in values], F.max(order_col).alias(order_col))
 
 
 def upsert(target: DataFrame | None, delivery: DataFrame, key: list[str]) -> DataFrame:
@@ -53,5 +53,7 @@ def feature_versions(accepted_features: DataFrame):
     that delivery and reported.  Returns (versions, conflicts).
     """
     values = FEATURE_MEASURES + ["isholiday"]
-    versions, conflicts = _single_value(accepted_features, STORE_WEEK_KEY + ["loaded_at"], values)
+    # Partitioned by store-week, which the merge and the join to sales reuse.
+    versions, conflicts = _single_value(accepted_features.repartition(*STORE_WEEK_KEY),
+                                        STORE_WEEK_KEY + ["loaded_at"], values)
     return versions.select(RAW_FEATURES_COLUMNS), conflicts

@@ -23,6 +23,18 @@ from storeledger.session import materialize
 from storeledger.sources.feeds import delivery_times, read_feed
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than cores.
+
+    Large inputs arrive as many splits and are left alone; a feed landed as a
+    few large files would otherwise be parsed by one or two tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Layers:
     def __init__(self, spark: SparkSession, feeds_dir: str):
         self.spark = spark
@@ -53,11 +65,14 @@ class Layers:
 
     @cached_property
     def sales_in(self) -> ingest.IngestResult:
-        return ingest.ingest_sales(self.dept_sales)
+        # One shuffle by store-week serves every later step on sales rows:
+        # the per-delivery check, the latest-row merge, the join to features
+        # and the history window all group by keys that contain it.
+        return ingest.ingest_sales(self.dept_sales.repartition(*STORE_WEEK_KEY))
 
     @cached_property
     def features_in(self) -> ingest.IngestResult:
-        return ingest.ingest_features(self.feature_lines)
+        return ingest.ingest_features(spread(self.feature_lines))
 
     @cached_property
     def _feature_versions(self):
@@ -97,7 +112,12 @@ class Layers:
     # -- history and fact --------------------------------------------------
     @cached_property
     def history(self) -> DataFrame:
-        return hist.history_over_deliveries(self.sales_in.accepted, self.feature_versions)
+        # The central table: written once per job to shared storage and read
+        # back, so the window plan that builds it runs once even when a job
+        # reads it several times, and a lost executor re-reads files instead
+        # of recomputing it.
+        return materialize(hist.history_over_deliveries(self.sales_in.accepted,
+                                                        self.feature_versions), "fact-history")
 
     @cached_property
     def fact(self) -> DataFrame:
