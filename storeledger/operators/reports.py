@@ -153,7 +153,9 @@ def order_statistics(vc: DataFrame, by: list[str], probs=QUARTILES,
     splits = vc.groupBy(*by).agg(
         F.percentile_approx("v", cuts, 10 * buckets).alias("_splits"),
         F.sum("c").alias("n"))
-    splits = bounded_broadcast(splits, GROUP_STATS_BROADCAST_MAX_ROWS)
+    # Small per-group tables are written once, so the size checks before
+    # broadcasting them do not recompute the sketches.
+    splits = bounded_broadcast(materialize(splits, "quantile-splits"), GROUP_STATS_BROADCAST_MAX_ROWS)
     vcb = vc.join(splits.select(*by, "_splits"), by).select(
         *by, "v", "c", F.size(F.filter("_splits", lambda s: s < F.col("v"))).alias("_b"))
     per_bucket = vcb.groupBy(*by, "_b").agg(F.sum("c").alias("_bc"))
@@ -168,7 +170,7 @@ def order_statistics(vc: DataFrame, by: list[str], probs=QUARTILES,
     located = (ranks.join(starts, by)
                .where((F.col("rank") >= F.col("_start")) & (F.col("rank") < F.col("_start") + F.col("_bc")))
                .select(*by, "_b", "rank", (F.col("rank") - F.col("_start")).alias("_local")))
-    located = bounded_broadcast(located, GROUP_STATS_BROADCAST_MAX_ROWS)
+    located = bounded_broadcast(materialize(located, "quantile-ranks"), GROUP_STATS_BROADCAST_MAX_ROWS)
     needed = vcb.join(located.select(*by, "_b").distinct(), by + ["_b"], "left_semi")
     wv = Window.partitionBy(*by, "_b").orderBy("v").rowsBetween(Window.unboundedPreceding,
                                                                 Window.currentRow)
@@ -227,7 +229,7 @@ def box_stats(df: DataFrame, whis: float = 1.5, exact: bool = True) -> DataFrame
         vc = values.groupBy("store_type", "v").agg(F.count(F.lit(1)).alias("c"))
     stats = _fences(q.select("store_type", "n", F.col("q0").alias("q1"), F.col("q1").alias("median"),
                              F.col("q2").alias("q3")), whis)
-    stats = bounded_broadcast(stats, GROUP_STATS_BROADCAST_MAX_ROWS)
+    stats = bounded_broadcast(materialize(stats, "box-stats"), GROUP_STATS_BROADCAST_MAX_ROWS)
     j = vc.join(stats.select("store_type", "_lf", "_uf"), "store_type")
     ext = j.groupBy("store_type").agg(
         F.min(F.when(F.col("v") >= F.col("_lf"), F.col("v"))).alias("_wl"),
@@ -245,7 +247,8 @@ def box_outliers(df: DataFrame, whis: float = 1.5) -> DataFrame:
     vc = value_counts(_type_values(df), ["store_type"])
     q = order_statistics(vc, ["store_type"], probs=(0.25, 0.75))
     stats = _fences(q.select("store_type", F.col("q0").alias("q1"), F.col("q1").alias("q3")), whis)
-    stats = bounded_broadcast(stats.select("store_type", "_lf", "_uf"), GROUP_STATS_BROADCAST_MAX_ROWS)
+    stats = bounded_broadcast(materialize(stats.select("store_type", "_lf", "_uf"), "box-fences"),
+                              GROUP_STATS_BROADCAST_MAX_ROWS)
     rows = _not_null(df, "store_type", SALES).join(stats, "store_type")
     v = F.col(SALES).cast("double")
     return rows.where((v < F.col("_lf")) | (v > F.col("_uf"))).select(
