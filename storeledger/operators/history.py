@@ -84,20 +84,27 @@ def scd2_apply(history: DataFrame, source: DataFrame, run_ts) -> DataFrame:
 
     A changed key's open version closes at ``run_ts`` and a new version opens
     at the same instant; a new key opens a version; unchanged and missing
-    keys keep their open version; closed versions never change.  The caller
-    must not apply a delivery that is not later than the last one applied.
+    keys keep their open version; closed versions never change.  One full
+    outer join of the open versions with the source decides every key.  The
+    caller must not apply a delivery that is not later than the last one
+    applied.
     """
     open_v = history.where(F.col("valid_to").isNull())
     closed = history.where(F.col("valid_to").isNotNull())
-    status = detect_changes(open_v, source).select(*SALES_KEY, "status")
-    marked = open_v.join(status, [open_v[k].eqNullSafe(status[k]) for k in SALES_KEY], "left")
-    marked = marked.select(*[open_v[c] for c in HISTORY_COLUMNS], status["status"])
-    is_changed = F.coalesce(F.col("status") == "changed", F.lit(False))
-    still_open = marked.where(~is_changed).select(HISTORY_COLUMNS)
-    now_closed = marked.where(is_changed).select(
-        *[F.col(c) for c in HISTORY_COLUMNS[:-1]], _ts(run_ts).alias("valid_to"))
-    opened_keys = status.where(F.col("status").isin("new", "changed")).select(*SALES_KEY)
-    opened = scd2_init(source.join(opened_keys, SALES_KEY, "left_semi"), run_ts)
+    o = open_v.select(*[F.col(c).alias(f"_o_{c}") for c in HISTORY_COLUMNS])
+    s = source.select(*SALES_KEY, *FACT_MEASURES, F.lit(True).alias("_in_s"))
+    j = o.join(s, [F.col(f"_o_{k}").eqNullSafe(F.col(k)) for k in SALES_KEY], "full_outer")
+    in_o = F.col("_o_valid_from").isNotNull()
+    in_s = F.col("_in_s").isNotNull()
+    changed = in_o & in_s & any_differs([F.col(f"_o_{c}") for c in FACT_MEASURES],
+                                        [F.col(c) for c in FACT_MEASURES])
+    still_open = j.where(in_o & ~changed).select(*[F.col(f"_o_{c}").alias(c) for c in HISTORY_COLUMNS])
+    now_closed = j.where(changed).select(*[F.col(f"_o_{c}").alias(c) for c in HISTORY_COLUMNS[:-1]],
+                                         _ts(run_ts).alias("valid_to"))
+    opened = j.where(in_s & (~in_o | changed)).select(
+        *[F.col(c) for c in FACT_SOURCE_COLUMNS[:-2]],
+        *[_ts(run_ts).alias(c) for c in ("insert_date", "update_date", "valid_from")],
+        F.lit(None).cast("timestamp").alias("valid_to"))
     return closed.unionByName(now_closed).unionByName(still_open).unionByName(opened)
 
 

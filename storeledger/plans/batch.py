@@ -5,18 +5,26 @@ For every delivery time t, in order, the load
 1. ingests the delivery's rows of the three feeds and stores rejected rows
    in a quarantine table,
 2. merges them into the raw store, sales and feature tables,
-3. inserts unseen keys into the date and store dimensions,
-4. applies the fact source to the version history and replaces the
-   current fact, and
+3. applies the changed fact rows to the version history and the current
+   fact,
+4. inserts unseen keys into the date and store dimensions, and
 5. replaces gold.
 
-Storage layout under ``store_dir``: each table keeps one folder per delivery
-(``<table>/t=<epoch micros>``), written in full before the delivery is marked
-done in ``delivery_log``.  Closed history versions never change, so they are
-appended once per delivery (``history_closed``) and only open versions are
-rewritten (``history_open``).  A delivery is applied only if it is later than
-the last one marked done; after a stop the load resumes with the first
-delivery not yet marked, and re-running a finished delivery changes nothing.
+Work per delivery follows the size of the delivery, not of the tables: the
+raw tables, the open history versions and the fact are partitioned by week
+and only the weeks a delivery touches are rewritten (dynamic partition
+overwrite); only fact keys whose sales or store-week features arrived are
+compared; dimensions and closed versions only gain a folder per delivery;
+gold is rebuilt from a latest-week table updated only for the store and
+department pairs that gained a version.
+
+Every step first stages its output under ``staging/t=<t>`` and marks it
+complete, then copies it into place, so a load stopped half-way and run again
+replays the same staged output instead of recomputing it from tables that
+were already partly updated.  A delivery is applied only if it is later than
+the last delivery in ``delivery_log``, which is written last; after a stop
+the load resumes with the first delivery not yet logged, and re-running a
+finished delivery changes nothing.
 """
 
 from __future__ import annotations
@@ -30,12 +38,22 @@ from storeledger.operators import dimensions as dims
 from storeledger.operators import gold as gold_ops
 from storeledger.operators import history as hist
 from storeledger.operators import ingest, merge
-from storeledger.schemas import SALES_KEY, STORE_DEPT_KEY, STORE_WEEK_KEY
+from storeledger.schemas import (DATE_DIM_COLUMNS, FACT_COLUMNS, HISTORY_COLUMNS,
+                                 RAW_FEATURES_COLUMNS, RAW_SALES_COLUMNS, RAW_STORES_COLUMNS,
+                                 SALES_KEY, STORE_DEPT_KEY, STORE_DIM_COLUMNS, STORE_WEEK_KEY)
 from storeledger.sources.feeds import delivery_times, read_feed
 
 LAYER_TABLES = ["raw_stores", "raw_sales", "raw_features", "date_dim", "store_dim",
                 "fact_history", "fact", "gold"]
 
+# Tables partitioned by week, with their column order.
+WEEKLY = {"raw_sales": RAW_SALES_COLUMNS, "raw_features": RAW_FEATURES_COLUMNS,
+          "history_open": HISTORY_COLUMNS, "fact": FACT_COLUMNS}
+
+# Tables that gain one folder per delivery, with their column order.
+PER_DELIVERY = {"history_closed": HISTORY_COLUMNS, "date_dim": DATE_DIM_COLUMNS,
+                "store_dim": STORE_DIM_COLUMNS}
+
 FeedReader = Callable[[str, int], DataFrame]
 
 
@@ -44,10 +62,14 @@ def feed_reader(spark: SparkSession, feeds_dir: str) -> FeedReader:
     return lambda name, t: read_feed(spark, feeds_dir, name, delivery=t)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
     return fs.exists(hpath)
 
 
@@ -63,23 +85,44 @@ class DeliveryLoad:
         self.history_only = history_only
 
     # -- storage -----------------------------------------------------------
-    def _path(self, table: str, t: int | None = None) -> str:
-        base = f"{self.store_dir}/{table}"
-        return base if t is None else f"{base}/t={t}"
-
-    def _write(self, df: DataFrame, table: str, t: int) -> DataFrame:
-        path = self._path(table, t)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+    def _path(self, table: str) -> str:
+        return f"{self.store_dir}/{table}"
 
-    def table(self, table: str, t: int) -> DataFrame:
-        """A stored table as it stood after delivery ``t``."""
+    def table(self, table: str) -> DataFrame:
+        """A stored table as it stands after the last finished delivery."""
         if table == "fact_history":
-            closed = (self.spark.read.option("basePath", self._path("history_closed"))
-                      .parquet(self._path("history_closed"))
-                      .where(F.col("t") <= t).drop("t"))
-            return closed.unionByName(self.table("history_open", t))
-        return self.spark.read.parquet(self._path(table, t))
+            return self.table("history_closed").unionByName(self.table("history_open"))
+        df = self.spark.read.parquet(self._path(table))
+        if table in WEEKLY:
+            return df.select(WEEKLY[table])
+        if table in PER_DELIVERY:
+            return df.select(PER_DELIVERY[table])
+        return df
+
+    def _stage(self, t: int, step: str, build: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+        """Outputs of one step, computed once and kept under staging/t=<t>."""
+        base = f"{self._path('staging')}/t={t}/{step}"
+        names_path = f"{base}/_complete"
+        if not _exists(self.spark, names_path):
+            outputs = build()
+            for name, df in outputs.items():
+                df.write.mode("overwrite").parquet(f"{base}/{name}")
+            self.spark.createDataFrame([(n,) for n in outputs], "name string").write.mode(
+                "overwrite").parquet(names_path)
+        names = [r.name for r in self.spark.read.parquet(names_path).collect()]
+        return {n: self.spark.read.parquet(f"{base}/{n}") for n in names}
+
+    def _replace_weeks(self, df: DataFrame, table: str) -> None:
+        """Write ``df`` into the week partitions it covers; other weeks stay."""
+        (df.select(WEEKLY[table]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("store_date").parquet(self._path(table)))
+
+    def _add_delivery(self, df: DataFrame, table: str, t: int) -> None:
+        """Rows a delivery adds, in the delivery's own folder (re-runs replace it)."""
+        df.select(PER_DELIVERY[table]).write.mode("overwrite").parquet(f"{self._path(table)}/t={t}")
+
+    def _replace(self, df: DataFrame, table: str) -> None:
+        df.write.mode("overwrite").parquet(self._path(table))
 
     def done(self) -> DataFrame | None:
         """Finished deliveries with the row counts of every table after each."""
@@ -100,60 +143,117 @@ class DeliveryLoad:
         finished = self.done_times()
         if finished and t <= finished[-1]:
             return False
-        prev = finished[-1] if finished else None
-        sales = ingest.ingest_sales(self.read("dept_sales", t))
-        features = ingest.ingest_features(self.read("feature_lines", t))
-        rejected = sales.rejected.unionByName(features.rejected)
-        if not self.history_only:
-            stores = ingest.ingest_stores(self.read("store_feed", t))
-            rejected = stores.rejected.unionByName(rejected)
-        self._write(rejected, "quarantine", t)
-        fversions, conflicts = merge.feature_versions(features.accepted)
-        self._write(conflicts, "feature_conflicts", t)
-
-        def merged(table, delivery, key):
-            old = self.table(table, prev) if prev is not None else None
-            return self._write(merge.upsert(old, delivery, key), table, t)
-
-        tables = {}
-        tables["raw_sales"] = raw_sales = merged("raw_sales", sales.accepted, SALES_KEY)
-        tables["raw_features"] = raw_features = merged("raw_features", fversions, STORE_WEEK_KEY)
-
-        source = hist.fact_source(raw_sales, raw_features, t)
-        if prev is None:
-            versions = hist.scd2_init(source, t)
-        else:
-            versions = hist.scd2_apply(self.table("history_open", prev), source, t)
-        self._write(versions.where(F.col("valid_to").isNotNull()), "history_closed", t)
-        open_v = self._write(versions.where(F.col("valid_to").isNull()), "history_open", t)
-        tables["fact_history"] = self.table("fact_history", t)
-        tables["fact"] = fact = self._write(hist.current_fact(open_v), "fact", t)
+        first = not finished
+        now = F.timestamp_micros(F.lit(t))
+
+        def ingested():
+            sales = ingest.ingest_sales(self.read("dept_sales", t))
+            features = ingest.ingest_features(self.read("feature_lines", t))
+            fversions, conflicts = merge.feature_versions(features.accepted)
+            rejected = sales.rejected.unionByName(features.rejected)
+            out = {"sales": sales.accepted, "features": fversions, "conflicts": conflicts}
+            if not self.history_only:
+                stores = ingest.ingest_stores(self.read("store_feed", t))
+                rejected = stores.rejected.unionByName(rejected)
+                out["stores"] = stores.accepted
+            out["rejected"] = rejected
+            return out
+
+        delta = self._stage(t, "ingest", ingested)
+        delta["rejected"].write.mode("overwrite").parquet(f"{self._path('quarantine')}/t={t}")
+        delta["conflicts"].write.mode("overwrite").parquet(f"{self._path('feature_conflicts')}/t={t}")
+        sales_d, feats_d = delta["sales"], delta["features"]
+        weeks = sales_d.select("store_date").union(feats_d.select("store_date")).distinct()
+
+        def raw():
+            out = {}
+            for table, rows, key in (("raw_sales", sales_d, SALES_KEY),
+                                     ("raw_features", feats_d, STORE_WEEK_KEY)):
+                old = None if first else self.table(table).join(weeks, "store_date", "left_semi")
+                out[table] = merge.upsert(old, rows.select(WEEKLY[table]), key)
+            if not self.history_only:
+                stores_d = delta["stores"].select(RAW_STORES_COLUMNS)
+                old = None if first else self.table("raw_stores")
+                out["raw_stores"] = merge.upsert(old, stores_d, ["store_id"])
+                out["new_stores"] = (stores_d if first else
+                                     stores_d.join(old, "store_id", "left_anti")).select("store_id")
+            return out
+
+        raw_w = self._stage(t, "raw", raw)
+
+        def history():
+            # Fact keys whose source row may have changed: keys delivered now
+            # and keys of store-weeks whose features were delivered now.
+            touched = (sales_d.select(*SALES_KEY)
+                       .union(raw_w["raw_sales"].join(feats_d.select(*STORE_WEEK_KEY), STORE_WEEK_KEY,
+                                                      "left_semi").select(*SALES_KEY)).distinct())
+            source = hist.fact_source(raw_w["raw_sales"].join(touched, SALES_KEY, "left_semi"),
+                                      raw_w["raw_features"], t)
+            if first:
+                opened = hist.scd2_init(source, t)
+                return {"closed": opened.limit(0), "open_weeks": opened}
+            open_weeks = self.table("history_open").join(weeks, "store_date", "left_semi")
+            applied = hist.scd2_apply(open_weeks.join(touched, SALES_KEY, "left_semi"), source, t)
+            kept = open_weeks.join(touched, SALES_KEY, "left_anti")
+            return {"closed": applied.where(F.col("valid_to").isNotNull()),
+                    "open_weeks": kept.unionByName(applied.where(F.col("valid_to").isNull()))}
+
+        h = self._stage(t, "history", history)
+        self._replace_weeks(raw_w["raw_sales"], "raw_sales")
+        self._replace_weeks(raw_w["raw_features"], "raw_features")
+        self._add_delivery(h["closed"], "history_closed", t)
+        self._replace_weeks(h["open_weeks"], "history_open")
+        self._replace_weeks(hist.current_fact(h["open_weeks"]), "fact")
 
         if not self.history_only:
-            tables["raw_stores"] = raw_stores = merged("raw_stores", stores.accepted, ["store_id"])
-            date_rows = dims.date_dim_rows(raw_sales, t)
-            store_rows = dims.store_dim_rows(raw_sales, raw_stores, t)
-            if prev is None:
-                date_dim = self._write(date_rows, "date_dim", t)
-                store_dim = self._write(store_rows, "store_dim", t)
-            else:
-                date_dim = self._write(dims.insert_new(self.table("date_dim", prev), date_rows,
-                                                       ["date_id"]), "date_dim", t)
-                store_dim = self._write(dims.insert_new(self.table("store_dim", prev), store_rows,
-                                                        STORE_DEPT_KEY), "store_dim", t)
-            tables["date_dim"], tables["store_dim"] = date_dim, store_dim
-            tables["gold"] = self._write(gold_ops.gold(gold_ops.latest_fact(fact),
-                                                       gold_ops.large_stores(store_dim), date_dim),
-                                         "gold", t)
+            self._replace(raw_w["raw_stores"], "raw_stores")
+
+            def dimensions():
+                raw_sales, raw_stores = self.table("raw_sales"), self.table("raw_stores")
+                # A date enters the date dimension with all its merged rows,
+                # which as of now all come from this delivery.
+                new_dates = sales_d.select("store_date").distinct()
+                if not first:
+                    new_dates = new_dates.join(self.table("date_dim"), "store_date", "left_anti")
+                date_rows = dims.date_dim_rows(raw_sales.join(new_dates, "store_date", "left_semi"), t)
+                # Pairs become eligible when their sales arrive or their store
+                # is listed for the first time.
+                pairs = sales_d.select(*STORE_DEPT_KEY).union(
+                    raw_sales.join(raw_w["new_stores"], "store_id", "left_semi")
+                    .select(*STORE_DEPT_KEY)).distinct()
+                if not first:
+                    pairs = pairs.join(self.table("store_dim").select(*STORE_DEPT_KEY),
+                                       STORE_DEPT_KEY, "left_anti")
+                store_rows = pairs.join(raw_stores.select("store_id", "store_type", "store_size"),
+                                        "store_id").select("store_id", "dept_id", "store_type", "store_size",
+                                                           now.alias("insert_date"), now.alias("update_date"))
+                # The latest week of a store and department can only move for
+                # keys that opened a version now.
+                opened = hist.current_fact(h["open_weeks"].where(F.col("valid_from") == now))
+                if first:
+                    latest = gold_ops.latest_fact(opened)
+                else:
+                    old = self.table("latest_fact").join(opened.select(*SALES_KEY), SALES_KEY, "left_anti")
+                    latest = gold_ops.latest_fact(old.unionByName(opened))
+                return {"date_rows": date_rows, "store_rows": store_rows, "latest_fact": latest}
+
+            d = self._stage(t, "dimensions", dimensions)
+            self._add_delivery(d["date_rows"], "date_dim", t)
+            self._add_delivery(d["store_rows"], "store_dim", t)
+            self._replace(d["latest_fact"], "latest_fact")
+            gold = self._stage(t, "gold", lambda: {"gold": gold_ops.gold(
+                self.table("latest_fact"), gold_ops.large_stores(self.table("store_dim")),
+                self.table("date_dim"))})
+            self._replace(gold["gold"], "gold")
 
+        names = LAYER_TABLES if not self.history_only else ["raw_sales", "raw_features",
+                                                            "fact_history", "fact"]
         counts = None
-        for name in LAYER_TABLES:
-            if name not in tables:
-                continue
-            c = tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(
+        for name in names:
+            c = self.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(t).alias("t"), F.lit(name).alias("table_name"), "row_count")
             counts = c if counts is None else counts.unionByName(c)
-        # Marking the delivery done is the last write of the delivery.
+        # Logging the delivery is the last write of the delivery.
         counts.write.mode("overwrite").parquet(f"{self._path('delivery_log')}/d={t}")
         return True
 

@@ -410,5 +410,4 @@ def stream_sales_history(spark, feeds_dir):
     """The fact history kept current by streams over sales and features."""
     out = new_run_dir(spark, "stream-history")
     load = streaming.stream_history(spark, feeds_dir, out)
-    last = load.done_times()[-1]
-    return load.table("fact_history", last).select(HISTORY_COLUMNS)
+    return load.table("fact_history").select(HISTORY_COLUMNS)

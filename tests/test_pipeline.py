@@ -33,20 +33,21 @@ def test_resume_applies_every_delivery_once(loaded):
 def test_stored_tables_equal_one_pass_tables(spark, small, loaded):
     load, times = loaded
     lay = Layers(spark, small)
-    last = times[-1]
-    assert same_rows(load.table("raw_sales", last), lay.merged_sales())
-    assert same_rows(load.table("raw_features", last), lay.merged_features())
-    assert same_rows(load.table("raw_stores", last), lay.merged_stores())
-    assert same_rows(load.table("date_dim", last), lay.date_dim)
-    assert same_rows(load.table("store_dim", last), lay.store_dim)
-    assert same_rows(load.table("fact_history", last), lay.history)
-    assert same_rows(load.table("gold", last), lay.gold)
+    assert same_rows(load.table("raw_sales"), lay.merged_sales())
+    assert same_rows(load.table("raw_features"), lay.merged_features())
+    assert same_rows(load.table("raw_stores"), lay.merged_stores())
+    assert same_rows(load.table("date_dim"), lay.date_dim)
+    assert same_rows(load.table("store_dim"), lay.store_dim)
+    assert same_rows(load.table("fact_history"), lay.history)
+    assert same_rows(load.table("fact"), lay.fact)
+    assert same_rows(load.table("gold"), lay.gold)
 
 
 def test_counts_after_last_delivery_equal_layer_row_counts(spark, small, loaded):
     load, times = loaded
-    counts = {(r.table_name, r.row_count) for r in load.counts().collect()
-              if r.loaded_at == max(x.loaded_at for x in load.counts().collect())}
+    rows = load.counts().collect()
+    last = max(r.loaded_at for r in rows)
+    counts = {(r.table_name, r.row_count) for r in rows if r.loaded_at == last}
     expected = {(r.table_name, r.row_count) for r in runs.layer_row_counts(Layers(spark, small)).collect()}
     assert counts == expected
 
