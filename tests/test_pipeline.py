@@ -76,3 +76,67 @@ def test_full_reload_gold_has_latest_store_attributes(spark, small):
     gold = jobs.full_reload(spark, small)
     assert gold.columns == jobs.gold(spark, small).columns
     assert gold.count() > 0
+
+
+def test_stop_in_the_middle_of_a_delivery_then_resume(spark, small):
+    """A stop after the raw tables were replaced but before the history was
+    written replays the staged history instead of recomputing it."""
+    store = tempfile.mkdtemp(prefix="batch-stop-")
+    read = batch.feed_reader(spark, small)
+    times = delivery_times(*[read_feed(spark, small, n) for n in ("store_feed", "dept_sales", "feature_lines")])
+    load = batch.DeliveryLoad(spark, store, read)
+    load.run(times[:1])
+
+    class Stop(Exception):
+        pass
+
+    original = batch.DeliveryLoad._replace_weeks
+
+    def stop_at_history(self, df, table):
+        if table == "history_open":
+            raise Stop()
+        return original(self, df, table)
+
+    batch.DeliveryLoad._replace_weeks = stop_at_history
+    try:
+        with pytest.raises(Stop):
+            load.apply(times[1])
+    finally:
+        batch.DeliveryLoad._replace_weeks = original
+    assert load.done_times() == times[:1]
+    resumed = batch.DeliveryLoad(spark, store, read)
+    resumed.run(times)
+    lay = Layers(spark, small)
+    assert same_rows(resumed.table("fact_history"), lay.history)
+    assert same_rows(resumed.table("raw_sales"), lay.merged_sales())
+    assert same_rows(resumed.table("gold"), lay.gold)
+
+
+@pytest.fixture(scope="module")
+def split_feeds(spark, small):
+    """The sample feeds rewritten with one file per delivery, newest first, so
+    the streams see several batches and restatements before the originals."""
+    out = tempfile.mkdtemp(prefix="split-feeds-")
+    from pyspark.sql import functions as F
+    for name in ("dept_sales", "feature_lines"):
+        df = read_feed(spark, small, name)
+        for t in sorted(delivery_times(df), reverse=True):
+            (df.where(F.col("loaded_at") == F.timestamp_micros(F.lit(t))).coalesce(1)
+             .write.mode("append").parquet(f"{out}/{name}.parquet"))
+    return out
+
+
+def test_streamed_totals_over_several_out_of_order_batches(spark, small, split_feeds):
+    from pyspark.sql import functions as F
+    out = tempfile.mkdtemp(prefix="stream-totals-split-")
+    streaming.stream_sales_totals(spark, split_feeds, out)
+    assert len(streaming._committed(spark, out)) == 4
+    expected = (Layers(spark, small).merged_sales().groupBy("store_date")
+                .agg(F.coalesce(F.sum("weekly_sales"), F.lit(0)).cast("double").alias("total_sales")))
+    assert same_rows(streaming.streamed_sales_totals(spark, out), expected)
+
+
+def test_streamed_history_over_out_of_order_deliveries(spark, small, split_feeds):
+    out = tempfile.mkdtemp(prefix="stream-history-split-")
+    load = streaming.stream_history(spark, split_feeds, out)
+    assert same_rows(load.table("fact_history"), Layers(spark, small).history)
