@@ -53,7 +53,7 @@ def feature_versions(accepted_features: DataFrame):
     that delivery and reported.  Returns (versions, conflicts).
     """
     values = FEATURE_MEASURES + ["isholiday"]
-    # Partitioned by store-week, which the merge and the join to sales reuse.
-    versions, conflicts = _single_value(accepted_features.repartition(*STORE_WEEK_KEY),
-                                        STORE_WEEK_KEY + ["loaded_at"], values)
-    return versions.select(RAW_FEATURES_COLUMNS), conflicts
+    versions, conflicts = _single_value(accepted_features, STORE_WEEK_KEY + ["loaded_at"], values)
+    # Copies are combined before any shuffle; the versions are then
+    # partitioned by store-week, which the merge and the join to sales reuse.
+    return versions.select(RAW_FEATURES_COLUMNS).repartition(*STORE_WEEK_KEY), conflicts

@@ -65,10 +65,15 @@ class Layers:
 
     @cached_property
     def sales_in(self) -> ingest.IngestResult:
-        # One shuffle by store-week serves every later step on sales rows:
-        # the per-delivery check, the latest-row merge, the join to features
-        # and the history window all group by keys that contain it.
-        return ingest.ingest_sales(self.dept_sales.repartition(*STORE_WEEK_KEY))
+        return ingest.ingest_sales(self.dept_sales)
+
+    @cached_property
+    def sales_versions(self) -> DataFrame:
+        # Accepted rows (copies already combined before any shuffle, so a
+        # heavily repeated row never lands whole in one task), partitioned once
+        # by store-week: the latest-row merge, the join to features and the
+        # history window all group by keys that contain it.
+        return self.sales_in.accepted.repartition(*STORE_WEEK_KEY)
 
     @cached_property
     def features_in(self) -> ingest.IngestResult:
@@ -91,7 +96,7 @@ class Layers:
         return merge.latest_as_of(self.stores_in.accepted, ["store_id"], as_of)
 
     def merged_sales(self, as_of=None) -> DataFrame:
-        return merge.latest_as_of(self.sales_in.accepted, SALES_KEY, as_of)
+        return merge.latest_as_of(self.sales_versions, SALES_KEY, as_of)
 
     def merged_features(self, as_of=None) -> DataFrame:
         return merge.latest_as_of(self.feature_versions, STORE_WEEK_KEY, as_of)
@@ -101,12 +106,12 @@ class Layers:
     def date_dim(self) -> DataFrame:
         # Small (one row per sales date and flag) and joined to large tables
         # after a size check, so its lineage is cut once here.
-        return materialize(dims.date_dim_incremental_over_deliveries(self.sales_in.accepted),
+        return materialize(dims.date_dim_incremental_over_deliveries(self.sales_versions),
                            "date-dim")
 
     @cached_property
     def store_dim(self) -> DataFrame:
-        return dims.store_dim_incremental_over_deliveries(self.sales_in.accepted,
+        return dims.store_dim_incremental_over_deliveries(self.sales_versions,
                                                           self.stores_in.accepted)
 
     # -- history and fact --------------------------------------------------
@@ -116,7 +121,7 @@ class Layers:
         # back, so the window plan that builds it runs once even when a job
         # reads it several times, and a lost executor re-reads files instead
         # of recomputing it.
-        return materialize(hist.history_over_deliveries(self.sales_in.accepted,
+        return materialize(hist.history_over_deliveries(self.sales_versions,
                                                         self.feature_versions), "fact-history")
 
     @cached_property
