@@ -47,14 +47,17 @@ def storage_root(spark: SparkSession) -> str:
     """The shared folder for stored layer tables, checkpoints and run state.
 
     It is the folder the cluster names in ``spark.checkpoint.dir`` (or the
-    context's checkpoint directory).  Only when neither is set, as in a local
-    test session, a fresh folder is created and registered as the checkpoint
-    directory.
+    context's checkpoint directory).  Only when neither is set in a local
+    session, as in tests, a fresh folder is created and registered as the
+    checkpoint directory; a cluster session without the setting is an error,
+    since a machine-local folder is not shared by executors.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="storeledger-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
