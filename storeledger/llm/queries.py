@@ -9,6 +9,7 @@ from storeledger.llm.bpe import encoding_digests, read_tokenizer
 from storeledger.llm.language import fold, identify_languages, learn_languages
 from storeledger.llm.mixing import mix_sources
 from storeledger.llm.neighbours import nearest_neighbours
+from storeledger.llm.pages import extract_main_text
 from storeledger.llm.quality import quality_verdicts
 from storeledger.llm.secrets import secret_report
 from storeledger.llm.toxicity import learn_toxicity, score_toxicity
@@ -59,3 +60,8 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth embedding among all others."""
     return nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))

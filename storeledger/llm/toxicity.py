@@ -29,6 +29,7 @@ PRIOR_WORDS = 500.0
 LEAST_TEXTS = 5
 LEAST_Z = 3.0
 LEAST_ODDS = 1.5
+KNOWN_WORDS = 1 << 18
 
 
 def word_features(word: str) -> list[str]:
@@ -44,9 +45,17 @@ class ToxicityModel:
     other: float = -0.01
     slope: float = 1.0
     offset: float = -3.0
+    #: Odds of words met so far; emptied when it has grown to KNOWN_WORDS.
+    known: dict[str, float] = field(default_factory=dict, repr=False, compare=False)
 
     def word_odds(self, word: str) -> float:
-        return max((self.odds.get(f, 0.0) for f in word_features(word)), default=0.0)
+        """The largest log-odds among the features of a lower-case word; 0 if none is listed."""
+        odds = self.known.get(word)
+        if odds is None:
+            if len(self.known) >= KNOWN_WORDS:
+                self.known.clear()
+            odds = self.known[word] = max(self.odds.get(f, 0.0) for f in word_features(word))
+        return odds
 
     def segments(self, text: str) -> tuple[list[tuple[int, int, float]], int]:
         """All maximal toxic passages as (start, end, sum), and the number of words.
@@ -56,14 +65,11 @@ class ToxicityModel:
         that keeps coming back counts twice, so that a rare word which a text
         repeats without end is no passage by itself.
         """
-        known: dict[str, float] = {}
         found, total, best, start, end, last, times, n = [], 0.0, 0.0, 0, 0, "", 0, 0
         for match in WORD.finditer(text):
             n += 1
             word = match[0].lower()
-            odds = known.get(word)
-            if odds is None:
-                odds = known[word] = self.word_odds(word)
+            odds = self.word_odds(word)
             if odds:
                 times = times + 1 if word == last else 1
             if odds and times <= 2:
