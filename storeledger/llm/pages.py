@@ -120,6 +120,13 @@ class Page:
         text(source[at:])
         end_block()
 
+    def shares(self) -> list[float]:
+        """The share of the page's shown text that lies in each element."""
+        below = [0 if tag in HIDDEN else n for tag, n in zip(self.tags, self.chars)]
+        for i in range(len(below) - 1, 0, -1):
+            below[self.parents[i]] += below[i]
+        return [n / (below[0] or 1) for n in below]
+
     def hidden(self) -> list[bool]:
         out = [False]
         for tag, parent in zip(self.tags[1:], self.parents[1:]):
@@ -133,14 +140,20 @@ def name_features(attributes: str) -> tuple[str, ...]:
     return tuple(sorted(names))
 
 
-def text_features(tag: str, chars: int, linked: int) -> tuple[str, ...]:
-    """The tag, told apart by whether it holds text and whether that is mostly links; the text's length."""
+def text_features(tag: str, chars: int, linked: int, share: float) -> tuple[str, ...]:
+    """The tag, told apart by whether it holds text itself and whether that is mostly links.
+
+    With text comes its length, without it the share of the page's text that
+    lies below the element.
+    """
     if not chars:
-        return (f"<{tag}>",)
+        return (f"<{tag}>", f"share {min(2, int(5 * share))}")
     return (f"<{tag}> {'links' if 2 * linked > chars else 'text'}", f"length {min(3, chars.bit_length() // 3)}")
 
 
 FRAME, MAIN, OTHER = range(3)
+#: Main text is kept from this probability on; losing some is worse than keeping a stray line.
+LEAST_MAIN = 0.3
 
 
 def labelled_states(page: Page) -> list[int]:
@@ -163,13 +176,13 @@ class ContentModel:
         counts, totals, moves = [Counter() for _ in range(3)], np.zeros(3), np.full((3, 3), smoothing)
         for source in pages:
             page = Page(source)
-            states = labelled_states(page)
+            states, shares = labelled_states(page), page.shares()
             for i in range(1, len(states)):
                 attributes = page.attributes[i].replace(" main", "").replace(" other", "")
                 moves[states[page.parents[i]], states[i]] += 1
                 totals[states[i]] += 1
                 counts[states[i]].update(name_features(attributes))
-                counts[states[i]].update(text_features(page.tags[i], page.chars[i], page.linked[i]))
+                counts[states[i]].update(text_features(page.tags[i], page.chars[i], page.linked[i], shares[i]))
         self.moves = (moves / moves.sum(axis=1, keepdims=True)).tolist()
         self.likelihood = {
             f: tuple((counts[s][f] + smoothing) / (totals[s] + 2 * smoothing) for s in range(3))
@@ -177,11 +190,11 @@ class ContentModel:
 
     def marginals(self, page: Page) -> list[float]:
         """The probability of each element to be main text, given the whole page."""
-        n, moves, known = len(page.tags), self.moves, self.likelihood
+        n, moves, known, shares = len(page.tags), self.moves, self.likelihood, page.shares()
         below = [(1.0, 0.0, 0.0)]  # the page itself is a frame
         for i in range(1, n):
             x = y = z = 1.0
-            for f in (*name_features(page.attributes[i]), *text_features(page.tags[i], page.chars[i], page.linked[i])):
+            for f in (*name_features(page.attributes[i]), *text_features(page.tags[i], page.chars[i], page.linked[i], shares[i])):
                 if f in known:
                     a, b, c = known[f]
                     x, y, z = x * a, y * b, z * c
@@ -208,7 +221,7 @@ class ContentModel:
             return ""
         page = Page(source)
         likely, hidden = self.marginals(page), page.hidden()
-        return "\n\n".join(text for i, text in page.blocks if likely[i] >= 0.5 and not hidden[i])
+        return "\n\n".join(text for i, text in page.blocks if likely[i] >= LEAST_MAIN and not hidden[i])
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text",

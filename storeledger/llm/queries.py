@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storeledger.llm.bpe import encoding_digests, read_tokenizer
 from storeledger.llm.language import fold, identify_languages, learn_languages
 from storeledger.llm.mixing import mix_sources
+from storeledger.llm.near_duplicates import similar_groups
 from storeledger.llm.neighbours import nearest_neighbours
 from storeledger.llm.pages import extract_main_text
 from storeledger.llm.quality import quality_verdicts
@@ -65,3 +66,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return extract_main_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return similar_groups(table(spark, data_dir, "documents"))
