@@ -1,13 +1,14 @@
 """Find documents whose sets of word shingles overlap, exactly and without comparing all pairs.
 
-Two sets that are similar enough must share a shingle among the first few of
-each, in one order of all shingles with the commonest last.  Those prefixes are
-the index.  Common shingles would put too many documents under one key, so short
-documents, which may consist of little else, extend their prefix by one and
-index common shingles in twos.  Every document is first compared with the
-smallest one that it shares most keys with; the links found make groups.  Then
-only pairs across groups are left, and the triangle inequality of the Jaccard
-distance rules out most of them.
+Two sets that are similar enough must share some shingles among the first few
+of each, in one order of all shingles with the commonest last.  Those prefixes
+are the index.  Longer prefixes ask for more shared shingles, which rules out
+documents that have one passage in common.  Common shingles would put too many documents under one key, so short
+documents, which may consist of little else, index common shingles in twos.
+Every document is first compared with the smallest one that it shares most keys
+with; the links found make groups.  Then only pairs across groups are left, of
+which the likeliest between any two groups comes first.  The triangle inequality
+of the Jaccard distance rules out many others.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.llm.components import connected_components
@@ -52,6 +53,11 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(total)
 
 
+def least_shared(n):
+    """How many keys of its prefix a set of ``n`` shingles shares with a similar one that is no smaller."""
+    return F.when(n > SHORT, F.floor(n / 25)).otherwise(1) if isinstance(n, Column) else n // 25 if n > SHORT else 1
+
+
 def index_keys(shingles: np.ndarray, common: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of a set for rare shingles and for common ones.
 
@@ -63,17 +69,17 @@ def index_keys(shingles: np.ndarray, common: np.ndarray, ranks: np.ndarray) -> t
     place = np.minimum(np.searchsorted(common, shingles), max(len(common) - 1, 0))
     known = common[place] == shingles if len(common) else np.zeros(n, bool)
     rare, often = shingles[~known], shingles[known][np.argsort(ranks[place[known]], kind="stable")]
-    prefix = n - -(-PERCENT * n // 100) + 1
-    longer = rare[:prefix + 1] if n <= SHORT else rare[:prefix]
+    prefix = n - -(-PERCENT * n // 100) + least_shared(n)
     keys = []
     if n <= SHORT:
+        # One more: then two similar sets share a rare key or two common shingles.
         last = often[:max(0, prefix + 1 - len(rare))]
         a, b = np.triu_indices(len(last), 1)
         low, high = np.minimum(last[a], last[b]), np.maximum(last[a], last[b])
         keys.append(mixed(low * np.uint64(3) + mixed(high)))
     if 100 * n >= PERCENT * SHORT:
         keys.append(mixed(often[:max(0, prefix - len(rare))]))
-    return longer, np.concatenate(keys)
+    return rare[:prefix + (n <= SHORT)], np.concatenate(keys)
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -146,47 +152,49 @@ def shared_keys(sets: DataFrame) -> DataFrame:
     return met.union(often.join(least, "key").select("key", "id", "n", "first"))
 
 
-class SetStore:
-    """The whole shingle sets of those documents that are to be compared."""
-
-    def __init__(self, texts: DataFrame, ids: DataFrame) -> None:
-        bit = F.xxhash64("id").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-        words = ids.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(
-            F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toPandas()
-        # A filter of a fixed size: it lets some other documents pass, but none of these is missed.
-        table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-        table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-        shared = texts.sparkSession.sparkContext.broadcast(table)
-
-        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                bits = batch.column(2).to_numpy()
-                inside = (shared.value[bits >> 6] >> (bits & 63).astype(np.uint64)) & np.uint64(1) == 1
-                wanted = batch.filter(pa.array(inside))
-                yield pa.RecordBatch.from_arrays(
-                    [wanted.column(0), pa.array([shingle_set(t).tobytes() for t in wanted.column(1).to_pylist()], pa.binary())],
-                    names=["id", "shingles"])
-
-        self.sets = materialize(texts.select("id", "text", bit.alias("bit")).mapInArrow(build, "id long, shingles binary"),
-                                "shingle-sets")
-
-    def similarities(self, pairs: DataFrame) -> DataFrame:
-        """(a, b, common, total) for pairs (a, b): sizes of intersection and union."""
-        first = self.sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
-        second = self.sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                common, total = [], []
-                for x, y in zip(batch.column(2), batch.column(3)):
-                    x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                    common.append(len(np.intersect1d(x, y, assume_unique=True)))
-                    total.append(len(x) + len(y) - common[-1])
-                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(common, pa.int64()), pa.array(total, pa.int64())],
-                                                 names=["a", "b", "common", "total"])
-
-        met = pairs.join(first, "a").join(second, "b").select("a", "b", "set_a", "set_b")
-        return met.mapInArrow(compare, "a long, b long, common long, total long")
+def whole_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, shingles): the whole shingle sets of the documents in ``ids``, and of some others.
+
+    The texts are picked by a filter of a fixed size, so they needn't be
+    shuffled.  It lets a few others pass but misses none.
+    """
+    bit = F.xxhash64("id").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    words = ids.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toPandas()
+    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = batch.column(2).to_numpy()
+            inside = (shared.value[bits >> 6] >> (bits & 63).astype(np.uint64)) & np.uint64(1) == 1
+            wanted = batch.filter(pa.array(inside))
+            yield pa.RecordBatch.from_arrays(
+                [wanted.column(0), pa.array([shingle_set(t).tobytes() for t in wanted.column(1).to_pylist()], pa.binary())],
+                names=["id", "shingles"])
+
+    found = texts.where("id is not null").select("id", "text", bit.alias("bit")).mapInArrow(build, "id long, shingles binary")
+    return materialize(found, "shingle-sets")
+
+
+def similarities(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(a, b, common, total) for pairs (a, b) of documents: sizes of intersection and union of their sets."""
+    sets = whole_sets(texts, pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            common, total = [], []
+            for x, y in zip(batch.column(2), batch.column(3)):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                common.append(len(np.intersect1d(x, y, assume_unique=True)))
+                total.append(len(x) + len(y) - common[-1])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(common, pa.int64()), pa.array(total, pa.int64())],
+                                             names=["a", "b", "common", "total"])
+
+    met = (pairs.select("a", "b").join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
+           .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b"))
+    return met.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long, common long, total long")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -207,25 +215,30 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Each set with the one it shares most keys with, among the smallest sets of its keys.
     fits = lambda x, y: 100 * F.least(x, y) >= PERCENT * F.greatest(x, y)
     tried = (shared.where((F.col("id") != F.col("first.id")) & fits(F.col("n"), F.col("first.n")))
-             .groupBy("id", F.col("first.id").alias("centre")).agg(F.count("*").alias("keys"))
+             .groupBy("id", "n", F.col("first.id").alias("centre")).agg(F.count("*").alias("keys"))
+             .where(2 * F.col("keys") >= least_shared(F.col("n")))
              .groupBy("id").agg(F.max(F.struct("keys", (-F.col("centre")).alias("away"))).alias("best"))
              .select(F.col("id").alias("a"), (-F.col("best.away")).alias("b")))
-    store = SetStore(texts, shared.select("id").distinct())
-    measured = materialize(store.similarities(tried), "similarities")
     linked = F.col("common") * 100 >= F.col("total") * PERCENT
-    known = equal.union(measured.where(linked).select("a", "b"))
-    groups = connected_components(known)
-    more = store.similarities(materialize(_open_pairs(shared, groups, measured, fits), "open-pairs")).where(linked).select("a", "b")
-    more = materialize(more, "more-links")
-    if more.head(1):
-        groups = connected_components(known.union(more))
+    measured = materialize(similarities(texts, materialize(tried, "tried-pairs")), "similarities")
+    links = equal.union(measured.where(linked).select("a", "b"))
+    groups = connected_components(links)
+    # The likeliest pair between each two groups first: it mostly joins them, which settles the others.
+    left = materialize(_open_pairs(shared, groups, measured, fits), "open-pairs")
+    best = left.groupBy("group_a", "group_b").agg(F.max(F.struct("keys", "a", "b")).alias("best")).select("best.a", "best.b")
+    best = materialize(best, "best-pairs")
+    for pairs in (lambda: best, lambda: _across(left.join(best, ["a", "b"], "left_anti"), groups)):
+        more = materialize(similarities(texts, materialize(pairs(), "open-pairs")).where(linked).select("a", "b"), "more-links")
+        if more.head(1):
+            links = links.union(more)
+            groups = connected_components(links)
     return (sets.join(groups, "id", "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "id").alias("component_id")))
 
 
 def _open_pairs(shared: DataFrame, groups: DataFrame, measured: DataFrame, fits) -> DataFrame:
-    """Pairs that share a key, lie in different groups and may still be similar.
+    """(a, b, group_a, group_b, keys): pairs across groups that share enough keys to be similar.
 
     With distances x and y to the same third set, two sets are at least
     |x - y| apart.
@@ -243,4 +256,14 @@ def _open_pairs(shared: DataFrame, groups: DataFrame, measured: DataFrame, fits)
         F.abs(F.col("x.distance") - F.col("y.distance")) > 1 - PERCENT / 100 + 1e-9)
     return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
                    & (F.col("x.component") != F.col("y.component")) & fits(F.col("x.n"), F.col("y.n")) & ~apart)
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+            .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.least("x.n", "y.n").alias("n"),
+                     F.least("x.component", "y.component").alias("group_a"),
+                     F.greatest("x.component", "y.component").alias("group_b"))
+            .agg(F.count("*").alias("keys")).where(F.col("keys") >= least_shared(F.col("n"))).drop("n"))
+
+
+def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose ends aren't in one group."""
+    of = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"now_{end}"))
+    placed = pairs.select("a", "b").join(of("a"), "a", "left").join(of("b"), "b", "left")
+    return placed.where(F.coalesce("now_a", "a") != F.coalesce("now_b", "b")).select("a", "b")
