@@ -5,10 +5,9 @@ of each, in one order of all shingles with the commonest last.  Those prefixes
 are the index.  Longer prefixes ask for more shared shingles, which rules out
 documents that have one passage in common.  Common shingles would put too many documents under one key, so short
 documents, which may consist of little else, index common shingles in twos.
-Every document is first compared with the smallest one that it shares most keys
-with; the links found make groups.  Then only pairs across groups are left, of
-which the likeliest between any two groups comes first.  The triangle inequality
-of the Jaccard distance rules out many others.
+Every document is first compared with a few others that it shares many keys
+with; the links found make groups.  Then only pairs across groups are left, and
+the triangle inequality of the Jaccard distance rules out many of them.
 """
 
 from __future__ import annotations
@@ -32,6 +31,9 @@ COMMON = 40
 MOST_COMMON = 1 << 20
 #: Sets up to this size index common shingles in twos.
 SHORT = 64
+#: How often each set is compared with one of another group before all pairs left are.
+TURNS = 3
+PARTNERS = 4
 #: log2 of the bits of the filter that picks the texts to compare in full.
 FILTER_BITS = 26
 LOWER = np.arange(256, dtype=np.uint8)
@@ -137,19 +139,47 @@ def indexed_sets(texts: DataFrame) -> DataFrame:
 
 
 def shared_keys(sets: DataFrame) -> DataFrame:
-    """(key, id, n, first): the keys that several sets have, with the smallest of those sets.
+    """(key, id, n): the keys that several sets have.
 
-    Few sets share a rare key, so they meet in a window.  A common key may be
-    in very many; its smallest set is aggregated first and joined back.
+    Few sets share a rare key, so they are counted in a window.  A common key
+    may be in very many; those are aggregated first and joined back.
     """
-    node = F.struct("n", "id")
-    rare = sets.select("id", "n", F.explode("rare").alias("key"))
-    often = sets.select("id", "n", F.explode("common").alias("key"))
-    group = Window.partitionBy("key")
-    met = (rare.withColumn("first", F.min(node).over(group)).withColumn("held", F.count("*").over(group))
-           .where("held > 1").select("key", "id", "n", "first"))
-    least = often.groupBy("key").agg(F.min(node).alias("first"), F.count("*").alias("held")).where("held > 1").drop("held")
-    return met.union(often.join(least, "key").select("key", "id", "n", "first"))
+    rare = sets.select(F.explode("rare").alias("key"), "id", "n")
+    often = sets.select(F.explode("common").alias("key"), "id", "n")
+    met = rare.withColumn("held", F.count("*").over(Window.partitionBy("key"))).where("held > 1").drop("held")
+    several = often.groupBy("key").agg(F.count("*").alias("held")).where("held > 1").select("key")
+    found = materialize(met.union(often.join(several, "key").select("key", "id", "n")), "shared-keys")
+    # A set with fewer shared keys than any similar pair has can't be in one.
+    enough = (found.groupBy("id", "n").agg(F.count("*").alias("keys"))
+              .where(F.col("keys") >= least_shared(F.floor(F.col("n") * PERCENT / 100))))
+    return found.join(enough.select("id"), "id").select("key", "id", "n")
+
+
+def _fit(x: str, y: str) -> Column:
+    """Whether sets of these sizes can be similar."""
+    return 100 * F.least(x, y) >= PERCENT * F.greatest(x, y)
+
+
+def _placed(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``shared`` with the group of each set, by default its own id."""
+    if groups is None:
+        return shared.withColumn("component", F.col("id"))
+    return shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def central_pairs(shared: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
+    """(a, b): each set with one of another group that it shares many keys with.
+
+    For every key one of its sets is drawn; another turn draws others.  A set
+    gets at most PARTNERS pairs, however many share a key.
+    """
+    placed = _placed(shared, groups)
+    drawn = placed.groupBy("key").agg(F.min(F.struct(
+        F.xxhash64("key", "id", F.lit(turn)), "id", "n", "component")).alias("centre"))
+    met = placed.join(drawn, "key").where((F.col("component") != F.col("centre.component")) & _fit("n", "centre.n"))
+    partners = (met.groupBy("id", F.col("centre.id").alias("b")).agg(F.count("*").alias("keys"))
+                .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("keys", "b")), asc=False).alias("best")))
+    return partners.select(F.col("id").alias("a"), F.explode(F.slice("best", 1, PARTNERS)["b"]).alias("b"))
 
 
 def whole_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -212,58 +242,46 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     equal = (sets.join(classes, ["n", "set_a", "set_b"]).where("id <> least")
              .select(F.col("id").alias("a"), F.col("least").alias("b")))
     shared = materialize(shared_keys(sets.where("id is not null and rare is not null")), "shared-keys")
-    # Each set with the one it shares most keys with, among the smallest sets of its keys.
-    fits = lambda x, y: 100 * F.least(x, y) >= PERCENT * F.greatest(x, y)
-    tried = (shared.where((F.col("id") != F.col("first.id")) & fits(F.col("n"), F.col("first.n")))
-             .groupBy("id", "n", F.col("first.id").alias("centre")).agg(F.count("*").alias("keys"))
-             .where(2 * F.col("keys") >= least_shared(F.col("n")))
-             .groupBy("id").agg(F.max(F.struct("keys", (-F.col("centre")).alias("away"))).alias("best"))
-             .select(F.col("id").alias("a"), (-F.col("best.away")).alias("b")))
     linked = F.col("common") * 100 >= F.col("total") * PERCENT
-    measured = materialize(similarities(texts, materialize(tried, "tried-pairs")), "similarities")
-    links = equal.union(measured.where(linked).select("a", "b"))
-    groups = connected_components(links)
-    # The likeliest pair between each two groups first: it mostly joins them, which settles the others.
-    left = materialize(_open_pairs(shared, groups, measured, fits), "open-pairs")
-    best = left.groupBy("group_a", "group_b").agg(F.max(F.struct("keys", "a", "b")).alias("best")).select("best.a", "best.b")
-    best = materialize(best, "best-pairs")
-    for pairs in (lambda: best, lambda: _across(left.join(best, ["a", "b"], "left_anti"), groups)):
-        more = materialize(similarities(texts, materialize(pairs(), "open-pairs")).where(linked).select("a", "b"), "more-links")
-        if more.head(1):
-            links = links.union(more)
-            groups = connected_components(links)
+    links, groups, measured = materialize(equal, "links"), None, None
+    for turn in range(TURNS):
+        tried = materialize(central_pairs(shared, groups, turn), "tried-pairs")
+        found = materialize(similarities(texts, tried), "similarities")
+        measured = found if measured is None else measured.union(found)
+        links = links.union(found.where(linked).select("a", "b"))
+        groups = connected_components(links)
+    left = materialize(_open_pairs(shared, groups, measured), "open-pairs")
+    more = materialize(similarities(texts, left).where(linked).select("a", "b"), "more-links")
+    if more.head(1):
+        groups = connected_components(links.union(more))
     return (sets.join(groups, "id", "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "id").alias("component_id")))
 
 
-def _open_pairs(shared: DataFrame, groups: DataFrame, measured: DataFrame, fits) -> DataFrame:
-    """(a, b, group_a, group_b, keys): pairs across groups that share enough keys to be similar.
+def _open_pairs(shared: DataFrame, groups: DataFrame, measured: DataFrame) -> DataFrame:
+    """(a, b): pairs across groups that share enough keys to be similar and may still be.
 
     With distances x and y to the same third set, two sets are at least
     |x - y| apart.
     """
-    distance = measured.select(F.col("a").alias("id"), F.col("b").alias("centre"),
-                               (1 - F.col("common") / F.col("total")).alias("distance"))
-    nodes = (shared.select("id").distinct().join(groups, "id", "left").join(distance, "id", "left")
-             .select("id", F.coalesce("component", "id").alias("component"),
-                     F.coalesce("centre", "id").alias("centre"), F.coalesce("distance", F.lit(0.0)).alias("distance")))
-    placed = shared.select("key", "id", "n").join(nodes, "id")
-    mixed_keys = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    open_ = materialize(placed.join(mixed_keys.select("key"), "key"), "open-keys")
+    known = measured.select(F.col("a").alias("id"), F.struct(
+        F.col("b").alias("centre"), (1 - F.col("common") / F.col("total")).alias("distance")).alias("known"))
+    own = F.array(F.struct(F.col("id").alias("centre"), F.lit(0.0).alias("distance")))
+    nodes = known.groupBy("id").agg(F.collect_list("known").alias("known"))  # one for each turn
+    placed = (_placed(shared, groups).join(nodes, "id", "left")
+              .withColumn("known", F.concat(F.coalesce("known", F.array().cast("array<struct<centre:bigint,distance:double>>")), own)))
+    several = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    open_ = materialize(placed.join(several.select("key"), "key"), "open-keys")
     x, y = open_.alias("x"), open_.alias("y")
-    apart = (F.col("x.centre") == F.col("y.centre")) & (
-        F.abs(F.col("x.distance") - F.col("y.distance")) > 1 - PERCENT / 100 + 1e-9)
     return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
-                   & (F.col("x.component") != F.col("y.component")) & fits(F.col("x.n"), F.col("y.n")) & ~apart)
-            .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.least("x.n", "y.n").alias("n"),
-                     F.least("x.component", "y.component").alias("group_a"),
-                     F.greatest("x.component", "y.component").alias("group_b"))
-            .agg(F.count("*").alias("keys")).where(F.col("keys") >= least_shared(F.col("n"))).drop("n"))
-
-
-def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose ends aren't in one group."""
-    of = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"now_{end}"))
-    placed = pairs.select("a", "b").join(of("a"), "a", "left").join(of("b"), "b", "left")
-    return placed.where(F.coalesce("now_a", "a") != F.coalesce("now_b", "b")).select("a", "b")
+                   & (F.col("x.component") != F.col("y.component")) & _fit("x.n", "y.n"))
+            .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.least("x.n", "y.n").alias("n"))
+            .agg(F.count("*").alias("keys"), F.first("x.known").alias("x_known"), F.first("y.known").alias("y_known"))
+            .where(F.col("keys") >= least_shared(F.col("n")))
+            .select("a", "b", "x_known", "y_known").where(~_apart()).select("a", "b"))
+
+
+def _apart() -> Column:
+    return F.exists("x_known", lambda u: F.exists("y_known", lambda v: (u["centre"] == v["centre"]) & (
+        F.abs(u["distance"] - v["distance"]) > 1 - PERCENT / 100 + 1e-9)))
