@@ -12,6 +12,7 @@ from storeledger.llm.near_duplicates import similar_groups
 from storeledger.llm.neighbours import nearest_neighbours
 from storeledger.llm.pages import extract_main_text
 from storeledger.llm.quality import quality_verdicts
+from storeledger.llm.repeats import repeat_report
 from storeledger.llm.secrets import secret_report
 from storeledger.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -71,3 +72,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return similar_groups(table(spark, data_dir, "documents"))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that occur earlier."""
+    return repeat_report(table(spark, data_dir, "documents"))
