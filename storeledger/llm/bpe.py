@@ -131,7 +131,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, text_col: str = "text
     Null texts count as empty.  Equally named columns are replaced.
     """
     return _map_encoded(docs, tokenizer_json, text_col, {
-        ids_col: ("array<long>", lambda ids, text: ids.astype(np.int64)),
+        ids_col: ("array<int>", lambda ids, text: ids.astype(np.int32)),
         decoded_col: ("string", lambda ids, text: text)})
 
 
@@ -152,7 +152,7 @@ def _map_encoded(docs: DataFrame, tokenizer_json: str, text_col: str, columns: d
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(load_tokenizer(shared.value))
-        types = {"long": pa.int64(), "string": pa.string(), "array<long>": pa.list_(pa.int64())}
+        types = {"long": pa.int64(), "string": pa.string(), "array<int>": pa.list_(pa.int32())}
         for batch in batches:
             at = 0
             for texts in groups([t or "" for t in batch.column(batch.num_columns - 1).to_pylist()]):
