@@ -34,6 +34,11 @@ class PartHashes:
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(BYTE_VALUES[data] * powers(_BASE, len(data)), out=self.sums[1:])
 
+    def rolling(self, size: int) -> np.ndarray:
+        """The hashes of all parts of ``size`` bytes, by their starts."""
+        sums = self.sums[size:] - self.sums[:-size]
+        return mixed(sums * powers(_INVERSE, len(sums)) + np.uint64(size))
+
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         shifts = powers(_INVERSE, len(self.sums))[starts]
         return mixed((self.sums[ends] - self.sums[starts]) * shifts + (ends - starts).astype(np.uint64))

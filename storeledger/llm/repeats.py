@@ -30,7 +30,8 @@ MANY = 4000
 MOST_SPLIT = 1 << 20
 FILTER_BITS = 27
 #: Bytes whose suffixes are sorted at once.
-BLOCK = 1 << 20
+BLOCK = 1 << 17
+PLACE = np.uint64((1 << 20) - 1)
 
 
 def surroundings(data: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -38,17 +39,17 @@ def surroundings(data: np.ndarray) -> tuple[np.ndarray, ...]:
     if len(data) < LENGTH:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64))
     parts = PartHashes(data)
-    starts = np.arange(len(data) - ANCHOR + 1)
-    hashes = parts.of(starts, starts + ANCHOR)
-    # The place of the smallest hash among the strings of each stretch, by doubling windows.
-    width, reach = LENGTH - ANCHOR + 1, 1
-    best = starts
-    pick = lambda a, b: np.where(hashes[b] < hashes[a], b, a)
+    hashes = parts.rolling(ANCHOR)
+    # The smallest hash among the strings of each stretch, by doubling windows; its low bits hold the place.
+    place = np.arange(len(hashes), dtype=np.uint64) & PLACE
+    least, width, reach = (hashes & ~PLACE) | place, LENGTH - ANCHOR + 1, 1
     while 2 * reach <= width:
-        best = pick(best[:-reach], best[reach:])
+        least = np.minimum(least[:-reach], least[reach:])
         reach *= 2
     if reach < width:
-        best = pick(best[:len(best) - (width - reach)], best[width - reach:])
+        least = np.minimum(least[:len(least) - (width - reach)], least[width - reach:])
+    starts = np.arange(len(least), dtype=np.uint64)
+    best = (starts + ((least - starts) & PLACE)).astype(np.int64)
     first = np.flatnonzero(np.diff(best, prepend=-1))
     last = np.append(first[1:], len(best)) - 1
     return hashes[best[first]], parts.of(first, last + LENGTH), first, last
@@ -75,32 +76,33 @@ def _batch_anchors(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(anchor, around, id, first, last); within a batch, repeats of equal surroundings come without an anchor."""
+    """(anchor, around, id, first, last) of the first of equal surroundings in each batch."""
     for batch in batches:
-        ids, _, anchor, around, first, last, new = _batch_anchors(batch)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor, mask=~new), pa.array(around, mask=~new), pa.array(ids), pa.array(first), pa.array(last)],
-            names=["anchor", "around", "id", "first", "last"])
+        ids, _, *found, new = _batch_anchors(batch)
+        anchor, around, first, last = (pa.array(x[new]) for x in found)
+        yield pa.RecordBatch.from_arrays([anchor, around, pa.array(ids[new]), first, last],
+                                         names=["anchor", "around", "id", "first", "last"])
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """(id, start, end): bytes of each text within stretches that occur earlier.  ``texts`` has (id, text)."""
-    spark = texts.sparkSession
+    """(id, start, end): bytes of each text within stretches that occur earlier.
+
+    ``texts`` has (id, text).  It is read twice and must come in the same
+    batches both times, as stored tables do.
+    """
     anchors = texts.mapInArrow(_anchors, "anchor long, around long, id long, first long, last long")
     # Batches give each surroundings once, so a passage in very many texts stays a small group.
-    held = anchors.withColumn("held", F.count("*").over(Window.partitionBy("anchor"))).where("anchor is not null and held > 1")
+    held = anchors.withColumn("held", F.count("*").over(Window.partitionBy("anchor"))).where("held > 1")
     repeated = materialize(held.drop("held"), "anchors")
-    inner = materialize(anchors.where("anchor is null").select("id", "first", "last"), "inner-repeats")
     least = repeated.groupBy("anchor", "around").agg(F.min(F.struct("id", "first")).alias("least"))
     copies = repeated.join(least, ["anchor", "around"]).where(F.struct("id", "first") != F.col("least"))
     edges = materialize(least.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "edge-anchors")
     spans = materialize(_edge_repeats(texts, edges), "edge-repeats")
-    whole = inner.union(copies.select("id", "first", "last"))
-    return whole.select("id", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end")).union(spans)
+    return copies.select("id", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end")).union(spans)
 
 
 def _edge_repeats(texts: DataFrame, edges: DataFrame) -> DataFrame:
-    """The repeats among texts around those anchors whose surroundings differ."""
+    """The repeats within batches, and those around anchors whose surroundings differ."""
     context = texts.sparkSession.sparkContext
     bit = F.col("anchor").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
     words = edges.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(
@@ -118,6 +120,11 @@ def _edge_repeats(texts: DataFrame, edges: DataFrame) -> DataFrame:
             wanted = np.flatnonzero(new & ((table[bits >> 6] >> (bits & 63).astype(np.uint64)) & np.uint64(1) == 1))
             split = np.isin(anchor, many)
             texts = {r: _bytes(batch.column(1)[int(r)].as_py()).tobytes() for r in np.unique(rows[wanted])}
+            for at in range(0, len(ids), 100000):  # what a batch repeats, as spans without a piece
+                part = np.flatnonzero(~new[at:at + 100000]) + at
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(last[part] + LENGTH), pa.array(ids[part]), pa.array(first[part]), pa.nulls(len(part), pa.binary())],
+                    names=["key", "id", "start", "piece"])
             out = []
             for i in wanted.tolist():
                 text = texts[rows[i]]
@@ -137,7 +144,9 @@ def _edge_repeats(texts: DataFrame, edges: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last = [], 0, None
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
+            spans = batch.filter(batch.column(3).is_null())
+            yield pa.RecordBatch.from_arrays([spans.column(1), spans.column(2), spans.column(0)], names=["id", "start", "end"])
+            for row in zip(*(c.to_pylist() for c in batch.filter(batch.column(3).is_valid()).columns)):
                 if size >= BLOCK and row[0] != last:
                     yield _repeats_among(held)
                     held, size = [], 0
@@ -147,9 +156,11 @@ def _edge_repeats(texts: DataFrame, edges: DataFrame) -> DataFrame:
         if held:
             yield _repeats_among(held)
 
+    # Spans take the place of a key by their own id, so that no task gets all of them.
     pieces = texts.mapInArrow(cut, "key long, id long, start long, piece binary")
-    return (pieces.repartition("key").sortWithinPartitions("key")
-            .mapInArrow(compare, "id long, start long, end long"))
+    place = F.when(F.col("piece").isNull(), F.col("id")).otherwise(F.col("key"))
+    return (pieces.withColumn("place", place).repartition("place").sortWithinPartitions(F.col("piece").isNull(), "key")
+            .select("key", "id", "start", "piece").mapInArrow(compare, "id long, start long, end long"))
 
 
 def _repeats_among(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
