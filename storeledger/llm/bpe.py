@@ -22,6 +22,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.llm.batches import bound_batches
+
 CHUNK_BITS = 9
 LEAST_CHUNK = 64
 #: Characters of chunks whose ids a task keeps for reuse.
@@ -144,6 +146,7 @@ def encoding_digests(docs: DataFrame, tokenizer_json: str, text_col: str = "text
 
 
 def _map_encoded(docs: DataFrame, tokenizer_json: str, text_col: str, columns: dict) -> DataFrame:
+    bound_batches(docs.sparkSession)
     kept = [c for c in docs.columns if c != text_col and c not in columns]
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     wanted = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_col}`").alias("encoded_text"))

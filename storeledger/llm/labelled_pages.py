@@ -59,7 +59,7 @@ PAGES = [
     """<html><body><div class="top-bar masthead"><a href="/">The Walker</a></div><div class="consent cookie-banner"><p>We and our partners use cookies. You can change your choice at any time.</p></div>
     <nav class="navbar main-menu"><a href="/r">Routes</a><a href="/g">Gear</a></nav>
     <div class="container"><div class="article-body" main><h1>Over the pass</h1><p>We set out before dawn, with frost on the grass and a clear sky over the hills.</p>
-    <div class="sponsored advert ads" other><p>Boots that last for a thousand miles, now with free delivery.</p></div><p>By noon we stood on the pass and saw the lake.</p><h3>Getting there</h3><p>Take the first bus.</p></div>
+    <div class="sponsored advert ads" other><p>Boots that last for a thousand miles, now with free delivery.</p></div><p>By noon we stood on the pass and saw the lake.</p><h3>Getting there</h3><table><tr><th>Bus</th><td>6:10</td></tr><tr><th>Train</th><td>7:45</td></tr></table><p>Take the first bus.</p></div>
     <div class="comment-list"><h3>What readers say</h3><div class="comment reply"><p>We walked this last year and it was the best day of the whole trip.</p></div></div></div>
     <div class="social"><p>Follow us for more walks.</p></div></body></html>""",
     """<html><body><header><h1>Town library</h1><p>Open every day from nine to six.</p></header><div class="alert notice"><p>Please note that the library is closed on the first of May.</p></div>
@@ -71,4 +71,6 @@ PAGES = [
     <div role="main" main><div><h1>How glass is made</h1><p>Sand, soda and lime are melted together at a very high heat.</p><p>The melt is then floated on tin, which makes it flat.</p></div></div>
     <div class="related-posts promo"><h4>More like this</h4><p>How paper is made from wood and rags.</p></div><div class="responses comments-area"><ul><li><p>My grandfather worked in a glass factory for forty years.</p></li></ul></div>
     <div role="contentinfo"><p>Text and pictures may not be copied.</p></div></body></html>""",
+    """<html><head><title>Ferry</title></head><body><a href="/">Back</a><h1 main>The old ferry</h1><p main>The ferry crossed the river four times a day until the bridge was built.</p>
+    <h2 main>The last trip</h2><p main>On its last trip it carried a brass band and two hundred guests.</p><p main>Now it is a cafe.</p><p class="footer"><a href="/m">Write to us</a></p></body></html>""",
 ]

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.llm.batches import bound_batches
+
 BITS = 15
 #: Characters looked at together; longer texts are counted piece by piece.
 PIECE = 1 << 19
@@ -87,6 +89,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     which bounds the work and memory of learning at any corpus size.  The
     model holds one row of 2**15 numbers per language.
     """
+    bound_batches(labelled.sparkSession)
     known = labelled.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{lang_col}`").alias("lang")).dropna()
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
@@ -118,6 +121,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     Equally named columns are replaced.  The model is broadcast; its size is
     set by the number of languages, not by the corpus.
     """
+    bound_batches(docs.sparkSession)
     kept = [c for c in docs.columns if c not in (text_col, lang_col, score_col)]
     shared = docs.sparkSession.sparkContext.broadcast(model)
     wanted = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_col}`").cast("string"))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeledger.llm.batches import bound_batches
 from storeledger.llm.components import connected_components
 from storeledger.llm.hashing import PartHashes, mixed
 from storeledger.session import materialize
@@ -236,6 +237,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     document for links and keep their rows; rows without an id are alone and
     keep a null.
     """
+    bound_batches(docs.sparkSession)
     texts = _texts(docs, id_col, text_col)
     sets = materialize(indexed_sets(texts), "indexed-sets")
     classes = sets.where("n > 0 and id is not null").groupBy("n", "set_a", "set_b").agg(F.min("id").alias("least"))

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.llm.batches import bound_batches
 from storeledger.llm.labelled_pages import PAGES
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
@@ -32,6 +33,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "img", "wbr", "input"}
+SECTIONS = {"main", "article", "nav", "header", "footer", "aside", "form"}
 # An opening tag ends an open element of these kinds, unless one of the second set lies between.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -135,8 +137,11 @@ class Page:
 
 
 @lru_cache(maxsize=1 << 14)
-def name_features(attributes: str) -> tuple[str, ...]:
+def name_features(tag: str, attributes: str) -> tuple[str, ...]:
+    """The words in an element's classes, id and role; a telling tag counts as such a word."""
     names = {n for m in NAMES.finditer(attributes) for n in NAME.findall(m[1].lower())}
+    if tag in SECTIONS:
+        names.add(tag)
     return tuple(sorted(names))
 
 
@@ -181,7 +186,7 @@ class ContentModel:
                 attributes = page.attributes[i].replace(" main", "").replace(" other", "")
                 moves[states[page.parents[i]], states[i]] += 1
                 totals[states[i]] += 1
-                counts[states[i]].update(name_features(attributes))
+                counts[states[i]].update(name_features(page.tags[i], attributes))
                 counts[states[i]].update(text_features(page.tags[i], page.chars[i], page.linked[i], shares[i]))
         self.moves = (moves / moves.sum(axis=1, keepdims=True)).tolist()
         self.likelihood = {
@@ -194,7 +199,7 @@ class ContentModel:
         below = [(1.0, 0.0, 0.0)]  # the page itself is a frame
         for i in range(1, n):
             x = y = z = 1.0
-            for f in (*name_features(page.attributes[i]), *text_features(page.tags[i], page.chars[i], page.linked[i], shares[i])):
+            for f in (*name_features(page.tags[i], page.attributes[i]), *text_features(page.tags[i], page.chars[i], page.linked[i], shares[i])):
                 if f in known:
                     a, b, c = known[f]
                     x, y, z = x * a, y * b, z * c
@@ -231,6 +236,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str =
     ``labelled`` are pages to learn from, marked like those of
     ``labelled_pages``.  Equally named columns are replaced.
     """
+    bound_batches(pages.sparkSession)
     kept = [c for c in pages.columns if c not in (html_col, text_col, "n_chars")]
     shared = pages.sparkSession.sparkContext.broadcast(ContentModel(labelled or PAGES))
     wanted = pages.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{html_col}`"))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeledger.llm.batches import bound_batches
 from storeledger.llm.hashing import PartHashes, mixed
 from storeledger.llm.suffixes import common_prefix, sort_suffixes
 from storeledger.session import materialize
@@ -90,6 +91,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     ``texts`` has (id, text).  It is read twice and must come in the same
     batches both times, as stored tables do.
     """
+    bound_batches(texts.sparkSession)
     anchors = texts.mapInArrow(_anchors, "anchor long, around long, id long, first long, last long")
     # Batches give each surroundings once, so a passage in very many texts stays a small group.
     held = anchors.withColumn("held", F.count("*").over(Window.partitionBy("anchor"))).where("held > 1")

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.llm.batches import bound_batches
 from storeledger.session import materialize
 
 WORD = re.compile(r"\w+")
@@ -118,6 +119,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     bounds the work and memory of learning at any corpus size.  Without texts
     of both kinds the model finds nothing toxic.
     """
+    bound_batches(docs.sparkSession)
     known = labels.select(F.col(f"`{id_col}`").alias("labelled_id"), F.col(f"`{label_col}`").alias("label")).dropna()
     n = known.count()
     # A sample of a set size, so it may be broadcast.
@@ -195,6 +197,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     The whole text is read; null texts count as empty.  ``keep_text`` keeps the
     text column, which is otherwise dropped.
     """
+    bound_batches(docs.sparkSession)
     kept = [c for c in docs.columns if c != score_col and (keep_text or c != text_col)]
     shared = docs.sparkSession.sparkContext.broadcast(model)
     wanted = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_col}`").alias("scored_text"))
