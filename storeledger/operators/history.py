@@ -57,28 +57,6 @@ def scd2_init(source: DataFrame, run_ts) -> DataFrame:
                          F.lit(None).cast("timestamp").alias("valid_to"))
 
 
-def detect_changes(open_versions: DataFrame, source: DataFrame,
-                   keys: list[str] = SALES_KEY, check: list[str] = FACT_MEASURES) -> DataFrame:
-    """Status of every key against the open versions.
-
-    'new' (only in the source), 'missing' (only open), 'changed' (a checked
-    column differs, NULL equal to NULL) or 'unchanged'.  Audit columns are
-    ignored.  Keys match NULL-safely.
-    """
-    o = open_versions.select(*keys, *[F.col(c).alias(f"_o_{c}") for c in check],
-                             F.lit(True).alias("_in_o"))
-    s = source.select(*keys, *check, F.lit(True).alias("_in_s"))
-    cond = [o[k].eqNullSafe(s[k]) for k in keys]
-    j = o.join(s, cond, "full_outer")
-    key_cols = [F.coalesce(s[k], o[k]).alias(k) for k in keys]
-    differs = any_differs([F.col(f"_o_{c}") for c in check], [s[c] for c in check])
-    status = (F.when(o["_in_o"].isNull(), F.lit("new"))
-              .when(s["_in_s"].isNull(), F.lit("missing"))
-              .when(differs, F.lit("changed")).otherwise(F.lit("unchanged")))
-    return j.select(*key_cols, status.alias("status"), *[s[c] for c in check],
-                    *[F.col(f"_o_{c}") for c in check])
-
-
 def scd2_apply(history: DataFrame, source: DataFrame, run_ts) -> DataFrame:
     """Apply one delivery's fact source to the history.
 
@@ -108,14 +86,11 @@ def scd2_apply(history: DataFrame, source: DataFrame, run_ts) -> DataFrame:
     return closed.unionByName(now_closed).unionByName(still_open).unionByName(opened)
 
 
-def history_over_deliveries(sales_versions: DataFrame, feature_versions: DataFrame) -> DataFrame:
-    """The version history after applying every delivery in order.
+def delivery_events(sales_versions: DataFrame, feature_versions: DataFrame) -> DataFrame:
+    """What each delivery says about each fact key: its sales (``_s``) or its features (``_f``).
 
-    ``sales_versions`` holds at most one accepted sales row per key and
-    delivery; ``feature_versions`` one non-conflicting feature row per
-    store-week and delivery.  A key's source row as of t is its latest sales
-    row and its store-week's latest feature row up to t; it exists once both
-    exist.  Because merged tables never lose keys, no key goes missing.
+    A key has one row for each of its sales versions and for each feature
+    version of its store-week, however often both are sent.
     """
     s_type = "struct<store_weekly_sales:decimal(10,2)>"
     feat_struct = F.struct(*[F.col(r).alias(c) for r, c in _FEATURE_TO_FACT.items()])
@@ -124,11 +99,23 @@ def history_over_deliveries(sales_versions: DataFrame, feature_versions: DataFra
         F.struct(F.col("weekly_sales").alias("store_weekly_sales")).cast(s_type).alias("_s"))
     # One feature event per fact key and feature version of its store-week.
     feats = (feature_versions.select(*STORE_WEEK_KEY, "loaded_at", feat_struct.alias("_f"))
-             .join(sales_versions.select(*SALES_KEY), STORE_WEEK_KEY)
+             .join(sales_versions.select(*SALES_KEY).distinct(), STORE_WEEK_KEY)
              .select(*SALES_KEY, "loaded_at", "_f"))
-    events = (sales.select(*SALES_KEY, "loaded_at", "_s",
-                           F.lit(None).cast(feats.schema["_f"].dataType).alias("_f"))
-              .unionByName(feats.select(*SALES_KEY, "loaded_at", F.lit(None).cast(s_type).alias("_s"), "_f")))
+    return (sales.select(*SALES_KEY, "loaded_at", "_s",
+                         F.lit(None).cast(feats.schema["_f"].dataType).alias("_f"))
+            .unionByName(feats.select(*SALES_KEY, "loaded_at", F.lit(None).cast(s_type).alias("_s"), "_f")))
+
+
+def history_over_deliveries(sales_versions: DataFrame, feature_versions: DataFrame) -> DataFrame:
+    """The version history after applying every delivery in order.
+
+    ``sales_versions`` holds at most one accepted sales row per key and
+    delivery; ``feature_versions`` one non-conflicting feature row per
+    store-week and delivery.  A key's source row as of t is its latest sales
+    row and its store-week's latest feature row up to t; it exists once both
+    exist.  Because merged tables never lose keys, no key goes missing.
+    """
+    events = delivery_events(sales_versions, feature_versions)
     # A RANGE frame makes every event of one delivery see all of that
     # delivery's values, so ties need no separate combine step; the repeated
     # rows of one delivery carry equal values, so at most the first of them

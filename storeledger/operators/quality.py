@@ -25,11 +25,6 @@ NOT_NULL_CHECKS = [
 ]
 
 
-def not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows where ``column`` is NULL."""
-    return df.where(F.col(column).isNull())
-
-
 def null_counts(tables: dict[str, DataFrame], checks=NOT_NULL_CHECKS) -> DataFrame:
     """table_name, column_name, failures for each not-null check (0 = pass)."""
     out = None
