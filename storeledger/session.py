@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (coalescing
 # small shuffles and splitting skewed join partitions at run time).
@@ -80,3 +82,20 @@ def materialize(df, name: str):
     path = new_run_dir(spark, f"tmp-{name}")
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a table that is read only inside the ``with`` block.
+
+    Its folder is removed at the end, so whatever is made from it must be
+    stored by then.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, f"tmp-{name}")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
