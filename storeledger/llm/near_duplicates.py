@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from storeledger.llm.batches import bound_batches
 from storeledger.llm.components import connected_components
 from storeledger.llm.hashing import PartHashes, mixed
-from storeledger.session import materialize
+from storeledger.session import materialize, temporary_table
 
 SHINGLE = 5
 #: Two sets are linked if 100 * common >= PERCENT * all.
@@ -205,13 +205,14 @@ def whole_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
                 [wanted.column(0), pa.array([shingle_set(t).tobytes() for t in wanted.column(1).to_pylist()], pa.binary())],
                 names=["id", "shingles"])
 
-    found = texts.where("id is not null").select("id", "text", bit.alias("bit")).mapInArrow(build, "id long, shingles binary")
-    return materialize(found, "shingle-sets")
+    return texts.where("id is not null").select("id", "text", bit.alias("bit")).mapInArrow(build, "id long, shingles binary")
 
 
 def similarities(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(a, b, common, total) for pairs (a, b) of documents: sizes of intersection and union of their sets."""
-    sets = whole_sets(texts, pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
+    """(a, b, common, total) for pairs (a, b) of documents: sizes of intersection and union of their sets.
+
+    The result is stored; the sets, about as large as their texts, are removed.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,9 +224,12 @@ def similarities(texts: DataFrame, pairs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(common, pa.int64()), pa.array(total, pa.int64())],
                                              names=["a", "b", "common", "total"])
 
-    met = (pairs.select("a", "b").join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
-           .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b"))
-    return met.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long, common long, total long")
+    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    with temporary_table(whole_sets(texts, wanted), "shingle-sets") as sets:
+        met = (pairs.select("a", "b").join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
+               .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b"))
+        return materialize(met.select("a", "b", "set_a", "set_b").mapInArrow(
+            compare, "a long, b long, common long, total long"), "similarities")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -248,12 +252,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links, groups, measured = materialize(equal, "links"), None, None
     for turn in range(TURNS):
         tried = materialize(central_pairs(shared, groups, turn), "tried-pairs")
-        found = materialize(similarities(texts, tried), "similarities")
+        found = similarities(texts, tried)
         measured = found if measured is None else measured.union(found)
         links = links.union(found.where(linked).select("a", "b"))
         groups = connected_components(links)
     left = materialize(_open_pairs(shared, groups, measured), "open-pairs")
-    more = materialize(similarities(texts, left).where(linked).select("a", "b"), "more-links")
+    more = similarities(texts, left).where(linked).select("a", "b")
     if more.head(1):
         groups = connected_components(links.union(more))
     return (sets.join(groups, "id", "left")
@@ -267,21 +271,24 @@ def _open_pairs(shared: DataFrame, groups: DataFrame, measured: DataFrame) -> Da
     With distances x and y to the same third set, two sets are at least
     |x - y| apart.
     """
-    known = measured.select(F.col("a").alias("id"), F.struct(
-        F.col("b").alias("centre"), (1 - F.col("common") / F.col("total")).alias("distance")).alias("known"))
-    own = F.array(F.struct(F.col("id").alias("centre"), F.lit(0.0).alias("distance")))
-    nodes = known.groupBy("id").agg(F.collect_list("known").alias("known"))  # one for each turn
-    placed = (_placed(shared, groups).join(nodes, "id", "left")
-              .withColumn("known", F.concat(F.coalesce("known", F.array().cast("array<struct<centre:bigint,distance:double>>")), own)))
+    placed = _placed(shared, groups)
     several = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    open_ = materialize(placed.join(several.select("key"), "key"), "open-keys")
-    x, y = open_.alias("x"), open_.alias("y")
-    return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
+    with temporary_table(placed.join(several.select("key"), "key"), "open-keys") as open_:
+        x, y = open_.alias("x"), open_.alias("y")
+        # Only numbers go through this shuffle; the distances follow for the pairs that are left.
+        pairs = materialize(
+            x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
                    & (F.col("x.component") != F.col("y.component")) & _fit("x.n", "y.n"))
-            .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.least("x.n", "y.n").alias("n"))
-            .agg(F.count("*").alias("keys"), F.first("x.known").alias("x_known"), F.first("y.known").alias("y_known"))
-            .where(F.col("keys") >= least_shared(F.col("n")))
-            .select("a", "b", "x_known", "y_known").where(~_apart()).select("a", "b"))
+            .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+            .agg(F.count("*").alias("keys"), F.min(F.least("x.n", "y.n")).alias("n"))
+            .where(F.col("keys") >= least_shared(F.col("n"))).select("a", "b"), "near-pairs")
+    known = (measured.groupBy(F.col("a").alias("id")).agg(F.collect_list(F.struct(  # a few for each turn
+        F.col("b").alias("centre"), (1 - F.col("common") / F.col("total")).alias("distance"))).alias("known")))
+    for end, name in (("a", "x_known"), ("b", "y_known")):
+        own = F.array(F.struct(F.col(end).alias("centre"), F.lit(0.0).alias("distance")))
+        pairs = (pairs.join(known.select(F.col("id").alias(end), F.col("known").alias(name)), end, "left")
+                 .withColumn(name, F.coalesce(F.concat(name, own), own)))
+    return pairs.where(~_apart()).select("a", "b")
 
 
 def _apart() -> Column:
