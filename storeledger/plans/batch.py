@@ -92,12 +92,18 @@ class DeliveryLoad:
         """A stored table as it stands after the last finished delivery."""
         if table == "fact_history":
             return self.table("history_closed").unionByName(self.table("history_open"))
-        df = self.spark.read.parquet(self._path(table))
-        if table in WEEKLY:
-            return df.select(WEEKLY[table])
-        if table in PER_DELIVERY:
-            return df.select(PER_DELIVERY[table])
-        return df
+        columns = WEEKLY.get(table) or PER_DELIVERY.get(table)
+        if columns is None:
+            return self.spark.read.parquet(self._path(table))
+        # Declared, since a table partitioned by week has no file before its first row.
+        schema = self.spark.read.parquet(self._path(f"schemas/{table}")).schema
+        return self.spark.read.schema(schema).parquet(self._path(table)).select(columns)
+
+    def _declare(self, df: DataFrame, table: str) -> None:
+        """Store the columns of a table, as a table without rows, before its first write."""
+        path = self._path(f"schemas/{table}")
+        if not _exists(self.spark, f"{path}/_SUCCESS"):
+            self.spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
 
     def _stage(self, t: int, step: str, build: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
         """Outputs of one step, computed once and kept under staging/t=<t>."""
@@ -113,13 +119,21 @@ class DeliveryLoad:
         return {n: self.spark.read.parquet(f"{base}/{n}") for n in names}
 
     def _replace_weeks(self, df: DataFrame, table: str) -> None:
-        """Write ``df`` into the week partitions it covers; other weeks stay."""
-        (df.select(WEEKLY[table]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Write ``df`` into the week partitions it covers; other weeks stay.
+
+        Rows of a week are brought together first, so that its files don't
+        grow with the number of tasks; large weeks are split again.
+        """
+        df = df.select(WEEKLY[table])
+        self._declare(df, table)
+        (df.hint("rebalance", "store_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("store_date").parquet(self._path(table)))
 
     def _add_delivery(self, df: DataFrame, table: str, t: int) -> None:
         """Rows a delivery adds, in the delivery's own folder (re-runs replace it)."""
-        df.select(PER_DELIVERY[table]).write.mode("overwrite").parquet(f"{self._path(table)}/t={t}")
+        df = df.select(PER_DELIVERY[table])
+        self._declare(df, table)
+        df.write.mode("overwrite").parquet(f"{self._path(table)}/t={t}")
 
     def _replace(self, df: DataFrame, table: str) -> None:
         df.write.mode("overwrite").parquet(self._path(table))

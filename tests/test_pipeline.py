@@ -129,7 +129,7 @@ def split_feeds(spark, small):
 def test_streamed_totals_over_several_out_of_order_batches(spark, small, split_feeds):
     from pyspark.sql import functions as F
     out = tempfile.mkdtemp(prefix="stream-totals-split-")
-    streaming.stream_sales_totals(spark, split_feeds, out)
+    streaming.stream_sales_totals(spark, split_feeds, out, max_files=1)
     assert len(streaming._committed(spark, out)) == 4
     expected = (Layers(spark, small).merged_sales().groupBy("store_date")
                 .agg(F.coalesce(F.sum("weekly_sales"), F.lit(0)).cast("double").alias("total_sales")))
@@ -138,5 +138,52 @@ def test_streamed_totals_over_several_out_of_order_batches(spark, small, split_f
 
 def test_streamed_history_over_out_of_order_deliveries(spark, small, split_feeds):
     out = tempfile.mkdtemp(prefix="stream-history-split-")
-    load = streaming.stream_history(spark, split_feeds, out)
+    load = streaming.stream_history(spark, split_feeds, out, max_files=1)
     assert same_rows(load.table("fact_history"), Layers(spark, small).history)
+    # A restart without new input goes on with the same tables and applies nothing.
+    log = load.done_times()
+    again = streaming.stream_history(spark, split_feeds, out, max_files=1)
+    assert again.store_dir == load.store_dir and again.done_times() == log
+    assert same_rows(again.table("fact_history"), Layers(spark, small).history)
+
+
+@pytest.fixture(scope="module")
+def recent(spark, small):
+    """The last weeks of the sample's sales and features, in its last two deliveries."""
+    from pyspark.sql import functions as F
+    times = delivery_times(read_feed(spark, small, "dept_sales"))[-2:]
+    late = F.unix_micros("loaded_at").isin(times)
+    return times, {"dept_sales": read_feed(spark, small, "dept_sales").where(late & (F.col("store_date") >= "2023-12-01")),
+                   "feature_lines": read_feed(spark, small, "feature_lines").where(late)}
+
+
+def test_streamed_history_over_files_that_mix_deliveries(spark, small, recent):
+    """Each feed lands as two files with rows of both deliveries, the second after a first run."""
+    from pyspark.sql import functions as F
+    feeds, out = tempfile.mkdtemp(prefix="mixed-feeds-"), tempfile.mkdtemp(prefix="stream-history-mixed-")
+    read_feed(spark, small, "store_feed").write.parquet(f"{feeds}/store_feed.parquet")
+    for half in (0, 1):
+        for name, key in (("dept_sales", "dept_id"), ("feature_lines", "line_no")):
+            (recent[1][name].where(F.coalesce(F.col(key), F.lit(0)) % 2 == half).coalesce(1)
+             .write.mode("append").parquet(f"{feeds}/{name}.parquet"))
+        load = streaming.stream_history(spark, feeds, out)
+    assert load.done_times() == recent[0]
+    expected = Layers(spark, feeds).history
+    assert expected.count() > 0
+    assert same_rows(load.table("fact_history"), expected)
+
+
+def test_first_delivery_without_features(spark, recent):
+    """Its sales have no fact row yet; the next delivery brings the features."""
+    from pyspark.sql import functions as F
+    times, feeds = recent
+
+    def late_features(name, t):
+        if name == "feature_lines":
+            return feeds[name].withColumn("loaded_at", F.timestamp_micros(F.lit(t))).where(F.lit(t == times[1]))
+        return feeds[name].where(F.unix_micros("loaded_at") == t)
+
+    load = batch.DeliveryLoad(spark, tempfile.mkdtemp(prefix="late-features-"), late_features, history_only=True)
+    assert load.run(times) == times
+    first, second = (r.row_count for r in load.counts().where("table_name = 'fact'").orderBy("loaded_at").collect())
+    assert first == 0 and second > 0
