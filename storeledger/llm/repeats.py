@@ -77,34 +77,54 @@ def _batch_anchors(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(anchor, around, id, first, last) of the first of equal surroundings in each batch."""
+    """(anchor, around, id, first, last) of the first of equal surroundings in each batch.
+
+    The others are repeats already.  They come as joined runs with a null
+    ``around``, and with their id as anchor, so that no task gets all of them.
+    """
     for batch in batches:
         ids, _, *found, new = _batch_anchors(batch)
-        anchor, around, first, last = (pa.array(x[new]) for x in found)
-        yield pa.RecordBatch.from_arrays([anchor, around, pa.array(ids[new]), first, last],
-                                         names=["anchor", "around", "id", "first", "last"])
+        anchor, around, first, last = (x[new] for x in found)
+        again, starts, ends = ids[~new], found[2][~new], found[3][~new]
+        order = np.lexsort((starts, again))
+        again, starts, ends = again[order], starts[order], ends[order]
+        opens = np.ones(len(again), bool)
+        opens[1:] = (again[1:] != again[:-1]) | (starts[1:] > ends[:-1] + LENGTH)
+        closes = np.append(opens[1:], True)[:len(again)]
+        joined = again[opens]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([anchor, joined])),
+             pa.concat_arrays([pa.array(around), pa.nulls(len(joined), pa.int64())]),
+             *(pa.array(np.concatenate(x)) for x in ((ids[new], joined), (first, starts[opens]), (last, ends[closes])))],
+            names=["anchor", "around", "id", "first", "last"])
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(id, start, end): bytes of each text within stretches that occur earlier.
 
-    ``texts`` has (id, text).  It is read twice and must come in the same
-    batches both times, as stored tables do.
+    ``texts`` has (id, text).  It is read twice; the second time, its rows may
+    come in other batches.
     """
     bound_batches(texts.sparkSession)
     anchors = texts.mapInArrow(_anchors, "anchor long, around long, id long, first long, last long")
     # Batches give each surroundings once, so a passage in very many texts stays a small group.
-    held = anchors.withColumn("held", F.count("*").over(Window.partitionBy("anchor"))).where("held > 1")
-    repeated = materialize(held.drop("held"), "anchors")
+    held = anchors.withColumn("held", F.count("*").over(Window.partitionBy("anchor"))).where("held > 1 or around is null")
+    stored = materialize(held.drop("held"), "anchors")
+    repeated = stored.where("around is not null")
     least = repeated.groupBy("anchor", "around").agg(F.min(F.struct("id", "first")).alias("least"))
     copies = repeated.join(least, ["anchor", "around"]).where(F.struct("id", "first") != F.col("least"))
     edges = materialize(least.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "edge-anchors")
     spans = materialize(_edge_repeats(texts, edges), "edge-repeats")
-    return copies.select("id", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end")).union(spans)
+    whole = copies.select("id", "first", "last").union(stored.where("around is null").select("id", "first", "last"))
+    return whole.select("id", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end")).union(spans)
 
 
 def _edge_repeats(texts: DataFrame, edges: DataFrame) -> DataFrame:
-    """The repeats within batches, and those around anchors whose surroundings differ."""
+    """The repeats around anchors whose surroundings differ.
+
+    Of equal surroundings only the first in the corpus is needed.  It is also
+    the first of its batch, whatever the batches are.
+    """
     context = texts.sparkSession.sparkContext
     bit = F.col("anchor").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
     words = edges.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(
@@ -122,11 +142,6 @@ def _edge_repeats(texts: DataFrame, edges: DataFrame) -> DataFrame:
             wanted = np.flatnonzero(new & ((table[bits >> 6] >> (bits & 63).astype(np.uint64)) & np.uint64(1) == 1))
             split = np.isin(anchor, many)
             texts = {r: _bytes(batch.column(1)[int(r)].as_py()).tobytes() for r in np.unique(rows[wanted])}
-            for at in range(0, len(ids), 100000):  # what a batch repeats, as spans without a piece
-                part = np.flatnonzero(~new[at:at + 100000]) + at
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(last[part] + LENGTH), pa.array(ids[part]), pa.array(first[part]), pa.nulls(len(part), pa.binary())],
-                    names=["key", "id", "start", "piece"])
             out = []
             for i in wanted.tolist():
                 text = texts[rows[i]]
@@ -146,9 +161,7 @@ def _edge_repeats(texts: DataFrame, edges: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last = [], 0, None
         for batch in batches:
-            spans = batch.filter(batch.column(3).is_null())
-            yield pa.RecordBatch.from_arrays([spans.column(1), spans.column(2), spans.column(0)], names=["id", "start", "end"])
-            for row in zip(*(c.to_pylist() for c in batch.filter(batch.column(3).is_valid()).columns)):
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
                 if size >= BLOCK and row[0] != last:
                     yield _repeats_among(held)
                     held, size = [], 0
@@ -158,11 +171,8 @@ def _edge_repeats(texts: DataFrame, edges: DataFrame) -> DataFrame:
         if held:
             yield _repeats_among(held)
 
-    # Spans take the place of a key by their own id, so that no task gets all of them.
     pieces = texts.mapInArrow(cut, "key long, id long, start long, piece binary")
-    place = F.when(F.col("piece").isNull(), F.col("id")).otherwise(F.col("key"))
-    return (pieces.withColumn("place", place).repartition("place").sortWithinPartitions(F.col("piece").isNull(), "key")
-            .select("key", "id", "start", "piece").mapInArrow(compare, "id long, start long, end long"))
+    return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "id long, start long, end long")
 
 
 def _repeats_among(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from storeledger.llm import repeats
 from storeledger.llm.mixing import mix_sources
 from storeledger.llm.near_duplicates import similar_groups
 from storeledger.llm.neighbours import nearest_neighbours
@@ -14,6 +15,7 @@ from storeledger.llm.quality import binomial_tail, quality_verdicts, text_measur
 from storeledger.llm.repeats import repeat_report
 from storeledger.llm.secrets import find_secrets, redact_secrets, secret_report
 from storeledger.llm.suffixes import sort_suffixes
+from storeledger.session import materialize
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -65,6 +67,24 @@ def test_repeats_match_a_plain_scan(docs, texts):
         assert tuple(got[i])[1:] == (len(data), int(gone.sum()), runs, hashlib.sha256(left).hexdigest()), i
 
 
+def test_repeats_are_found_when_batches_change_between_reads(spark, monkeypatch):
+    rows_per_batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows_per_batch)
+
+    def stored(frame, name):
+        out = materialize(frame, name)
+        spark.conf.set(rows_per_batch, "1")
+        return out
+
+    monkeypatch.setattr(repeats, "materialize", stored)
+    text = " ".join(map(str, range(100)))
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string").coalesce(1)
+    try:
+        assert {r.doc_id: r.n_removed for r in repeat_report(docs).collect()} == {1: 0, 2: len(text)}
+    finally:
+        spark.conf.set(rows_per_batch, before)
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     sets = []
     for text in texts:
