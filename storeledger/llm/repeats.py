@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from storeledger.llm.batches import bound_batches
 from storeledger.llm.hashing import PartHashes, mixed
+from storeledger.llm.rows import with_row_numbers
 from storeledger.llm.suffixes import common_prefix, sort_suffixes
 from storeledger.session import materialize
 
@@ -102,7 +103,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(id, start, end): bytes of each text within stretches that occur earlier.
 
-    ``texts`` has (id, text).  It is read twice; the second time, its rows may
+    ``texts`` has (id, text) with unique ids.  It is read twice; the second time, its rows may
     come in other batches.
     """
     bound_batches(texts.sparkSession)
@@ -213,20 +214,22 @@ def kept_parts(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
 
 
 def _with_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, text, spans) per document."""
-    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    spans = (repeated_spans(texts.where("id is not null")).groupBy("id")
+    """(doc_id, text, spans) per row."""
+    texts = with_row_numbers(
+        docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text")), "id")
+    spans = (repeated_spans(texts.where("doc_id is not null").select("id", "text")).groupBy("id")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    return texts.join(spans, "id", "left")
+    return texts.join(spans, "id", "left").select("doc_id", "text", "spans")
 
 
 def repeat_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: its bytes, the bytes and runs removed, and a digest of what is left.
 
     A byte is removed if it lies in a stretch of 100 bytes that also starts
-    earlier: in a document with a smaller id, or before in the same one.  Null
-    texts count as empty; ids must be unique, and a document without one keeps
-    all its bytes.
+    earlier: in a document with a smaller id, or before in the same one.  Rows
+    with the same id are documents of their own, one after the other, so of
+    equal rows one keeps its text.  Null texts count as empty, and a document
+    without an id keeps all its bytes.
     """
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -85,6 +85,16 @@ def test_repeats_are_found_when_batches_change_between_reads(spark, monkeypatch)
         spark.conf.set(rows_per_batch, before)
 
 
+@pytest.mark.parametrize("parts", [1, 4])
+def test_one_of_equal_rows_keeps_its_text(spark, parts):
+    text, other = " ".join(map(str, range(100))), " ".join(map(str, range(200, 300)))
+    rows = [(1, text), (1, text), (1, other), (1, text), (2, other), (None, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+    got = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in repeat_report(docs).collect())
+    a, b = len(text), len(other)
+    assert got == sorted([(0, a, 0), (1, a, 0), (1, a, a), (1, a, a), (1, b, 0), (2, b, b)])
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     sets = []
     for text in texts:
