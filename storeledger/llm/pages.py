@@ -28,6 +28,8 @@ NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.
 NAME = re.compile(r"[a-z]+")
 # Text of these is not shown, or is no running text.
 HIDDEN = {"script", "style", "title", "textarea", "template", "noscript", "iframe", "svg", "select", "option", "button", "head"}
+# Anything else ends an open head, as pages may leave out </head>.
+IN_HEAD = {"base", "basefont", "bgsound", "html", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 RAW = {"script", "style", "title", "textarea", "iframe", "noscript"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
@@ -59,8 +61,15 @@ class Page:
         open_, held, links, at = [0], [], 0, 0
         tags, lower = self.tags, None
 
+        def end_head() -> None:
+            if tags[open_[-1]] == "head":
+                end_block()
+                open_.pop()
+
         def text(piece: str) -> None:
             if piece:
+                if not piece.isspace():
+                    end_head()
                 held.append(piece)
                 n = len(piece)
                 self.chars[open_[-1]] += n
@@ -80,6 +89,8 @@ class Page:
             if match[2] is None:
                 continue
             closing, tag = match[1], match[2].lower()
+            if not closing and tag not in IN_HEAD:
+                end_head()
             if tag in INLINE:
                 if tag == "a":
                     links = 0 if closing else 1

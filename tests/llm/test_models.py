@@ -72,6 +72,14 @@ def test_pages_held_out(left_out):
     assert len(wanted & got) >= 0.6 * len(wanted)
 
 
+@pytest.mark.parametrize("after", ["<body>", "</head><body>", "", "<b></b>", "<br>"])
+def test_a_head_ends_without_its_closing_tag(after):
+    page = Page(f"<html><head><meta charset=utf-8><title>T</title> <style>p {{}}</style>\n{after}<p>one</p>two")
+    assert [text for (i, text) in page.blocks if not page.hidden()[i]] == ["one", "two"]
+    page = Page("<head><title>T</title>one <i>two</i><script>var x</script>")
+    assert [text for (i, text) in page.blocks if not page.hidden()[i]] == ["one two"]
+
+
 def test_page_blocks(spark):
     html = ("<nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>one\n  <b>two<br>three<p>four</article>"
             "<script>var t = '</p>';</script><footer>&copy; us</footer>")
