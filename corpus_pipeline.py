@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from storeledger.llm.bpe import encode_documents, read_tokenizer
 from storeledger.llm.mixing import mix_sources
 from storeledger.llm.near_duplicates import similar_groups
+from storeledger.llm.rows import with_row_numbers
 from storeledger.llm.secrets import redact_secrets
 from storeledger.llm.toxicity import learn_toxicity, score_toxicity
 from storeledger.session import materialize
@@ -28,11 +29,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    groups = similar_groups(docs)
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Rows with the same id or none are documents of their own; those without come last.
+    """
+    rows = with_row_numbers(docs, "row_number")
+    groups = similar_groups(rows, "row_number")
     # Stored, so that Spark knows how few they are when it plans the join.
-    dropped = materialize(groups.where("component_id <> doc_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = materialize(groups.where("component_id <> doc_id").select(F.col("doc_id").alias("row_number")), "near-duplicates")
+    return rows.join(dropped, "row_number", "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from storeledger.llm import repeats
 from storeledger.llm.mixing import mix_sources
 from storeledger.llm.near_duplicates import similar_groups
@@ -110,6 +111,15 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_one_document_of_each_group_stays(spark):
+    words = [f"w{i}" for i in range(100)]
+    text, near, other = " ".join(words), " ".join([*words, "x"]), " ".join(words[::-1])
+    rows = [(1, text), (1, text), (2, near), (None, near), (None, other), (None, other), (3, "one"), (3, "two")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, text), (None, other), (3, "one"), (3, "two")], key=str)
+
+
 def test_neighbours_match_all_distances(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(700, 8)).tolist()
