@@ -114,7 +114,7 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def indexed_sets(texts: DataFrame) -> DataFrame:
     """(id, n, set_a, set_b, rare, common): size and digest of each set, and its keys.
 
-    Of equal sets in one batch only the first keeps its keys.
+    Of equal sets in one batch only the first with an id keeps its keys.
     """
     model = texts.sparkSession.sparkContext.broadcast(common_shingles(texts))
 
@@ -122,12 +122,12 @@ def indexed_sets(texts: DataFrame) -> DataFrame:
         lists = pa.list_(pa.int64())
         for batch in batches:
             rows, seen = [], set()
-            for text in batch.column(1).to_pylist():
+            for own, text in zip(*(c.to_pylist() for c in batch.columns)):
                 shingles = shingle_set(text)
                 digest = (int(np.bitwise_xor.reduce(mixed(shingles)).view(np.int64)) if len(shingles) else 0,
                           int(mixed(shingles + np.uint64(1)).sum(dtype=np.uint64).view(np.int64)))
                 keys = (None, None)
-                if digest not in seen:
+                if own is not None and digest not in seen:
                     seen.add(digest)
                     keys = [k.view(np.int64) for k in index_keys(shingles, *model.value)]
                 rows.append((len(shingles), *digest, *keys))

@@ -111,6 +111,13 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_of_a_text_that_also_comes_without_an_id(spark):
+    words = [f"w{i}" for i in range(100)]
+    text, near = " ".join(words), " ".join([*words, "x"])
+    docs = spark.createDataFrame([(None, text), (1, text), (2, near)], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.component_id for r in similar_groups(docs).collect()} == {None: None, 1: 1, 2: 1}
+
+
 def test_one_document_of_each_group_stays(spark):
     words = [f"w{i}" for i in range(100)]
     text, near, other = " ".join(words), " ".join([*words, "x"]), " ".join(words[::-1])
