@@ -38,6 +38,22 @@ def word_features(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in STEMS if len(word) > n)]
 
 
+def _hold(held: list[tuple[int, int, float, float, int]], start: int, end: int, low: float, high: float) -> None:
+    """Add a passage to ``held``, joined with earlier ones where that gives a larger sum.
+
+    Each has its start and end, the running sums before and after it, and the
+    place of the last one before it that starts from a lower sum.
+    """
+    at = len(held) - 1
+    while at >= 0 and held[at][2] >= low:
+        at = held[at][4]
+    while at >= 0 and held[at][3] < high:
+        start, _, low, _, before = held[at]
+        del held[at:]
+        at = before
+    held.append((start, end, low, high, at))
+
+
 @dataclass
 class ToxicityModel:
     """Log-odds of listed features and of any other word; slope and offset of the logistic curve."""
@@ -61,12 +77,14 @@ class ToxicityModel:
     def segments(self, text: str) -> tuple[list[tuple[int, int, float]], int]:
         """All maximal toxic passages as (start, end, sum), and the number of words.
 
-        The scan is linear: a passage starts at a listed word and ends where
-        its sum was largest, once the sum has fallen to zero.  A listed word
+        No passage can be made longer or shorter for a larger sum.  The scan is
+        linear: each listed word is a passage, which joins earlier ones when
+        that gives more than any of them has; once the sum has fallen to zero,
+        the passages so far are final (Ruzzo and Tompa).  A listed word
         that keeps coming back counts twice, so that a rare word which a text
         repeats without end is no passage by itself.
         """
-        found, total, best, start, end, last, times, n = [], 0.0, 0.0, 0, 0, "", 0, 0
+        found, held, total, last, times, n = [], [], 0.0, "", 0, 0
         for match in WORD.finditer(text):
             n += 1
             word = match[0].lower()
@@ -74,19 +92,17 @@ class ToxicityModel:
             if odds:
                 times = times + 1 if word == last else 1
             if odds and times <= 2:
-                if total <= 0:
-                    start, total, best = match.start(), 0.0, 0.0
-                total += odds
+                before = max(total, 0.0)
+                total = before + odds
                 last = word
-                if total > best:
-                    best, end = total, match.end()
+                _hold(held, match.start(), match.end(), before, total)
             elif total > 0:
                 total += self.other
                 if total <= 0:
-                    found.append((start, end, best))
+                    found += [(start, end, high - low) for start, end, low, high, _ in held]
+                    held.clear()
                     last = ""
-        if total > 0:
-            found.append((start, end, best))
+        found += [(start, end, high - low) for start, end, low, high, _ in held]
         return found, n
 
     def evidence(self, text: str | None) -> float:

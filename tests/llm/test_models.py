@@ -11,7 +11,7 @@ from storeledger.llm.bpe import ChunkEncoder, cut_places, encoding_digests, load
 from storeledger.llm.labelled_pages import PAGES
 from storeledger.llm.language import fold, identify_languages, learn_languages
 from storeledger.llm.pages import MAIN, ContentModel, Page, extract_main_text, labelled_states
-from storeledger.llm.toxicity import learn_toxicity, score_toxicity
+from storeledger.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 
 
 def test_languages_of_held_out_documents(spark, medium):
@@ -47,6 +47,30 @@ def test_toxicity_of_held_out_texts(spark):
     assert all(0 <= r.p < 0.7 for r in odd.collect())
 
 
+def test_all_passages_are_found():
+    # The listed words are made up.
+    model = ToxicityModel(odds={"grobnik": 9.0, "plurfing": 8.0, "snagwort": 2.0}, other=-1.0)
+    text = "grobnik plurfing" + " w" * 10 + " plurfing w snagwort w"
+    assert model.passages(text) == [(0, 16, 17.0), (37, 56, 9.0)]
+    draw = random.Random(3)
+    for _ in range(300):
+        words = draw.choices(["grobnik", "plurfing", "snagwort", "w", "w", "w", "w", "w"], k=draw.randint(0, 30))
+        words = [w for i, w in enumerate(words) if w == "w" or w not in words[:i]]  # repeats would count less
+        sums = [0.0]
+        for word in words:
+            sums.append(sums[-1] + (model.odds.get(word) or model.other))
+
+        def largest(a, b):  # the passage with the largest sum, then those on both sides of it
+            best = max(((sums[j] - sums[i], i - j, -i) for i in range(a, b) for j in range(i + 1, b + 1)), default=(0,))
+            if best[0] <= 0:
+                return []
+            i = -best[2]
+            j = i - best[1]
+            return [*largest(a, i), best[0], *largest(j, b)]
+
+        assert [s for _, _, s in model.segments(" ".join(words))[0]] == largest(0, len(words))
+
+
 def test_chunks_encode_like_the_whole_text(spark):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encoder = ChunkEncoder(load_tokenizer(read_tokenizer()))
