@@ -21,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from storeledger.llm.batches import bound_batches
 
@@ -91,18 +92,35 @@ def cut_places(text: str) -> list[int]:
     return np.unique(np.concatenate([[0], left, right, [len(codes)]])).astype(int).tolist()
 
 
+@lru_cache(maxsize=2)
+def load_plain_tokenizer(tokenizer_json: str) -> Tokenizer:
+    """The same tokenizer in the tokenizers library: slower, but it takes runs of blanks of any length."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class ChunkEncoder:
     """Encodes texts, keeping the ids of recent chunks."""
 
-    def __init__(self, tokenizer: tiktoken.Encoding) -> None:
-        self.tokenizer, self.known, self.chars = tokenizer, {}, 0
+    def __init__(self, tokenizer_json: str) -> None:
+        self.tokenizer_json, self.tokenizer = tokenizer_json, load_tokenizer(tokenizer_json)
+        self.known, self.chars = {}, 0
+
+    def encode_piece(self, piece: str) -> np.ndarray:
+        try:
+            return self.tokenizer.encode_to_numpy(piece, allowed_special="all").astype("<u4")
+        except ValueError:  # its pattern gives up on a million blanks in a row
+            plain = load_plain_tokenizer(self.tokenizer_json)
+            return np.array(plain.encode(piece, add_special_tokens=False).ids, "<u4")
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if self.chars > CACHE_CHARS:
             self.known, self.chars = {}, 0
         pieces = [[t[a:b] for a, b in zip(p, p[1:])] for t in texts for p in [cut_places(t)]]
         for piece in {x for p in pieces for x in p if x not in self.known}:
-            self.known[piece] = self.tokenizer.encode_to_numpy(piece, allowed_special="all").astype("<u4")
+            self.known[piece] = self.encode_piece(piece)
             self.chars += len(piece)
         return [np.concatenate([np.zeros(0, "<u4"), *(self.known[x] for x in p)]) for p in pieces]
 
@@ -154,7 +172,7 @@ def _map_encoded(docs: DataFrame, tokenizer_json: str, text_col: str, columns: d
                          *[F.lit(None).cast(kind).alias(c) for c, (kind, _) in columns.items()]).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(load_tokenizer(shared.value))
+        encoder = ChunkEncoder(shared.value)
         types = {"long": pa.int64(), "string": pa.string(), "array<int>": pa.list_(pa.int32())}
         for batch in batches:
             at = 0

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from storeledger.llm.bpe import encoding_digests, read_tokenizer
 from storeledger.llm.language import fold, identify_languages, learn_languages
+from storeledger.llm.lexical import rank_documents
 from storeledger.llm.mixing import mix_sources
 from storeledger.llm.near_duplicates import similar_groups
 from storeledger.llm.neighbours import nearest_neighbours
+from storeledger.llm.packing import pack_pieces, token_pieces
 from storeledger.llm.pages import extract_main_text
 from storeledger.llm.quality import quality_verdicts
 from storeledger.llm.repeats import repeat_report
@@ -77,3 +79,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages that occur earlier."""
     return repeat_report(table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents nearest in words to each benchmark item."""
+    return rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where the tokens of each document go in training sequences of 2048 tokens."""
+    pieces = token_pieces(table(spark, data_dir, "documents"), read_tokenizer(tokenizer_dir))
+    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
