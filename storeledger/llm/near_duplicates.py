@@ -5,36 +5,41 @@ of each, in one order of all shingles with the commonest last.  Those prefixes
 are the index.  Longer prefixes ask for more shared shingles, which rules out
 documents that have one passage in common.  Common shingles would put too many documents under one key, so short
 documents, which may consist of little else, index common shingles in twos.
-Every document is first compared with a few others that it shares many keys
-with; the links found make groups.  Then only pairs across groups are left, and
-the triangle inequality of the Jaccard distance rules out many of them.
+
+Each key has a centre, one of its sets, and every set is compared with the
+centres of its keys.  In a group of copies that finds nearly all links.  A pair
+that is left, of sets in different groups under one key, is judged by how the
+two differ from their centre: similar sets must differ from it in partly the
+same shingles.  Those differences are few, and prefixes of them are indexed in
+turn, so that near copies on both sides of the limit needn't meet in pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.llm.batches import bound_batches
 from storeledger.llm.components import connected_components
 from storeledger.llm.hashing import PartHashes, mixed
+from storeledger.llm.rows import with_row_numbers
 from storeledger.session import materialize, temporary_table
 
 SHINGLE = 5
 #: Two sets are linked if 100 * common >= PERCENT * all.
 PERCENT = 80
+#: The same limit for what two sets don't share: NEAR * that <= the sum of their sizes.
+NEAR = 9
 #: A shingle is common if this many documents hold it; the commonest MOST_COMMON are told apart.
 COMMON = 40
 MOST_COMMON = 1 << 20
 #: Sets up to this size index common shingles in twos.
 SHORT = 64
-#: How often each set is compared with one of another group before all pairs left are.
-TURNS = 3
-PARTNERS = 4
 #: log2 of the bits of the filter that picks the texts to compare in full.
 FILTER_BITS = 26
 LOWER = np.arange(256, dtype=np.uint8)
@@ -86,7 +91,9 @@ def index_keys(shingles: np.ndarray, common: np.ndarray, ranks: np.ndarray) -> t
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    """(id, doc_id, text), where id is another number in each row and null where doc_id is."""
+    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
+    return with_row_numbers(texts, "id").select(F.expr("if(doc_id is null, null, id)").alias("id"), "doc_id", "text")
 
 
 def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +119,7 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def indexed_sets(texts: DataFrame) -> DataFrame:
-    """(id, n, set_a, set_b, rare, common): size and digest of each set, and its keys.
+    """(id, doc_id, n, set_a, set_b, rare, common): size and digest of each set, and its keys.
 
     Of equal sets in one batch only the first with an id keeps its keys.
     """
@@ -122,7 +129,7 @@ def indexed_sets(texts: DataFrame) -> DataFrame:
         lists = pa.list_(pa.int64())
         for batch in batches:
             rows, seen = [], set()
-            for own, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for own, text in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
                 shingles = shingle_set(text)
                 digest = (int(np.bitwise_xor.reduce(mixed(shingles)).view(np.int64)) if len(shingles) else 0,
                           int(mixed(shingles + np.uint64(1)).sum(dtype=np.uint64).view(np.int64)))
@@ -133,54 +140,34 @@ def indexed_sets(texts: DataFrame) -> DataFrame:
                 rows.append((len(shingles), *digest, *keys))
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]),
-                 *(pa.array(c, lists) for c in columns[3:])], names=["id", "n", "set_a", "set_b", "rare", "common"])
+                [*batch.columns[:2], *(pa.array(c, pa.int64()) for c in columns[:3]),
+                 *(pa.array(c, lists) for c in columns[3:])],
+                names=["id", "doc_id", "n", "set_a", "set_b", "rare", "common"])
 
-    return texts.mapInArrow(index, "id long, n long, set_a long, set_b long, rare array<long>, common array<long>")
+    return texts.mapInArrow(
+        index, "id long, doc_id long, n long, set_a long, set_b long, rare array<long>, common array<long>")
 
 
 def shared_keys(sets: DataFrame) -> DataFrame:
-    """(key, id, n): the keys that several sets have.
+    """(key, id, n, centre): the keys that several sets have, with one set of each key as its centre.
 
-    Few sets share a rare key, so they are counted in a window.  A common key
-    may be in very many; those are aggregated first and joined back.
+    Centres are the least by a hash of their ids, so that keys held by much the same
+    sets mostly have the same one.  Keys are counted before they are joined, as
+    one may be in very many sets.
     """
-    rare = sets.select(F.explode("rare").alias("key"), "id", "n")
-    often = sets.select(F.explode("common").alias("key"), "id", "n")
-    met = rare.withColumn("held", F.count("*").over(Window.partitionBy("key"))).where("held > 1").drop("held")
-    several = often.groupBy("key").agg(F.count("*").alias("held")).where("held > 1").select("key")
-    found = materialize(met.union(often.join(several, "key").select("key", "id", "n")), "shared-keys")
-    # A set with fewer shared keys than any similar pair has can't be in one.
-    enough = (found.groupBy("id", "n").agg(F.count("*").alias("keys"))
-              .where(F.col("keys") >= least_shared(F.floor(F.col("n") * PERCENT / 100))))
-    return found.join(enough.select("id"), "id").select("key", "id", "n")
-
-
-def _fit(x: str, y: str) -> Column:
-    """Whether sets of these sizes can be similar."""
-    return 100 * F.least(x, y) >= PERCENT * F.greatest(x, y)
-
+    keys = sets.select(F.explode(F.concat("rare", "common")).alias("key"), "id", "n")
+    several = keys.groupBy("key").agg(F.count("*").alias("held")).where("held > 1").select("key")
+    with temporary_table(keys.join(several, "key"), "held-keys") as found:
+        # A set with fewer shared keys than any similar pair has can't be in one.
+        enough = (found.groupBy("id", "n").agg(F.count("*").alias("keys")).where(_enough_keys()).select("id"))
+        shared = found.join(enough, "id").select("key", "id", "n")
+        centres = shared.groupBy("key").agg(F.min(F.struct(F.xxhash64("id"), "id"))["id"].alias("centre"))
+        return materialize(shared.join(centres, "key"), "shared-keys")
 
-def _placed(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """``shared`` with the group of each set, by default its own id."""
-    if groups is None:
-        return shared.withColumn("component", F.col("id"))
-    return shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
-
-def central_pairs(shared: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
-    """(a, b): each set with one of another group that it shares many keys with.
-
-    For every key one of its sets is drawn; another turn draws others.  A set
-    gets at most PARTNERS pairs, however many share a key.
-    """
-    placed = _placed(shared, groups)
-    drawn = placed.groupBy("key").agg(F.min(F.struct(
-        F.xxhash64("key", "id", F.lit(turn)), "id", "n", "component")).alias("centre"))
-    met = placed.join(drawn, "key").where((F.col("component") != F.col("centre.component")) & _fit("n", "centre.n"))
-    partners = (met.groupBy("id", F.col("centre.id").alias("b")).agg(F.count("*").alias("keys"))
-                .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("keys", "b")), asc=False).alias("best")))
-    return partners.select(F.col("id").alias("a"), F.explode(F.slice("best", 1, PARTNERS)["b"]).alias("b"))
+def _enough_keys() -> Column:
+    """Whether a set of ``n`` shingles shares as many ``keys`` as any that has a similar one."""
+    return F.col("keys") >= least_shared(F.floor(F.col("n") * PERCENT / 100))
 
 
 def whole_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -208,28 +195,38 @@ def whole_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return texts.where("id is not null").select("id", "text", bit.alias("bit")).mapInArrow(build, "id long, shingles binary")
 
 
-def similarities(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(a, b, common, total) for pairs (a, b) of documents: sizes of intersection and union of their sets.
+def differences(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(id, centre, n, common, total, apart) for pairs (id, centre) of documents.
 
-    The result is stored; the sets, about as large as their texts, are removed.
+    ``n`` is the size of the first set; common and total are the sizes of
+    intersection and union.  ``apart`` lists what only one of the two has, first
+    what the centre lacks, then what the other lacks, each in rising order: one
+    order for all sets compared with that centre.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            common, total = [], []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                common.append(len(np.intersect1d(x, y, assume_unique=True)))
-                total.append(len(x) + len(y) - common[-1])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(common, pa.int64()), pa.array(total, pa.int64())],
-                                             names=["a", "b", "common", "total"])
-
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+            rows, apart = [], [np.zeros(0, np.uint64)]
+            for own, centre in zip(batch.column(2), batch.column(3)):
+                own, centre = (np.frombuffer(v.as_buffer(), np.uint64) for v in (own, centre))
+                place = np.minimum(np.searchsorted(centre, own), len(centre) - 1)
+                both = centre[place] == own
+                only = np.ones(len(centre), bool)
+                only[place[both]] = False
+                apart.append(np.concatenate([own[~both], centre[only]]))
+                rows.append((len(own), int(both.sum()), len(centre) + len(own) - int(both.sum())))
+            ends = np.cumsum([len(a) for a in apart], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(ends, np.concatenate(apart).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], *(pa.array(c, pa.int64()) for c in list(zip(*rows)) or [()] * 3), lists],
+                names=["id", "centre", "n", "common", "total", "apart"])
+
+    wanted = pairs.select("id").union(pairs.select("centre"))
     with temporary_table(whole_sets(texts, wanted), "shingle-sets") as sets:
-        met = (pairs.select("a", "b").join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
-               .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b"))
-        return materialize(met.select("a", "b", "set_a", "set_b").mapInArrow(
-            compare, "a long, b long, common long, total long"), "similarities")
+        met = (pairs.join(sets.select("id", F.col("shingles").alias("own")), "id")
+               .join(sets.select(F.col("id").alias("centre"), F.col("shingles").alias("other")), "centre"))
+        return materialize(met.select("id", "centre", "own", "other").mapInArrow(
+            compare, "id long, centre long, n long, common long, total long, apart array<long>"), "differences")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -237,60 +234,79 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Documents are linked when their shingle sets have a Jaccard similarity of
     at least 0.8; component_id is the smallest id that links lead to.  Null
-    and blank texts have no shingles and no links.  Repeated ids count as one
-    document for links and keep their rows; rows without an id are alone and
-    keep a null.
+    and blank texts have no shingles and no links.  Rows with the same id are
+    documents of their own; rows without an id are alone and keep a null.
     """
     bound_batches(docs.sparkSession)
     texts = _texts(docs, id_col, text_col)
-    sets = materialize(indexed_sets(texts), "indexed-sets")
-    classes = sets.where("n > 0 and id is not null").groupBy("n", "set_a", "set_b").agg(F.min("id").alias("least"))
-    equal = (sets.join(classes, ["n", "set_a", "set_b"]).where("id <> least")
-             .select(F.col("id").alias("a"), F.col("least").alias("b")))
-    shared = materialize(shared_keys(sets.where("id is not null and rare is not null")), "shared-keys")
-    linked = F.col("common") * 100 >= F.col("total") * PERCENT
-    links, groups, measured = materialize(equal, "links"), None, None
-    for turn in range(TURNS):
-        tried = materialize(central_pairs(shared, groups, turn), "tried-pairs")
-        found = similarities(texts, tried)
-        measured = found if measured is None else measured.union(found)
-        links = links.union(found.where(linked).select("a", "b"))
+    with ExitStack() as tables:
+        def stored(frame: DataFrame, name: str) -> DataFrame:
+            return tables.enter_context(temporary_table(frame, name))
+
+        sets = stored(indexed_sets(texts), "indexed-sets")
+        # Of equal sets one stands for all.
+        classes = stored(sets.where("n > 0 and id is not null").groupBy("n", "set_a", "set_b").agg(
+            F.count("*").alias("copies"), F.min(F.when(F.col("rare").isNotNull(), F.col("id"))).alias("first")), "classes")
+        equal = (sets.join(classes.where("copies > 1"), ["n", "set_a", "set_b"]).where("id <> first")
+                 .select(F.col("id").alias("a"), F.col("first").alias("b")))
+        shared = stored(shared_keys(sets.join(classes.select(F.col("first").alias("id")), "id")), "shared-keys")
+        measured = stored(differences(texts, shared.where("id <> centre").select("id", "centre").distinct()), "differences")
+        links = stored(equal.union(measured.where(F.col("common") * 100 >= F.col("total") * PERCENT)
+                                   .select(F.col("id").alias("a"), F.col("centre").alias("b"))), "links")
         groups = connected_components(links)
-    left = materialize(_open_pairs(shared, groups, measured), "open-pairs")
-    more = similarities(texts, left).where(linked).select("a", "b")
-    if more.head(1):
-        groups = connected_components(links.union(more))
-    return (sets.join(groups, "id", "left")
-            .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
-                    F.coalesce("component", "id").alias("component_id")))
-
-
-def _open_pairs(shared: DataFrame, groups: DataFrame, measured: DataFrame) -> DataFrame:
-    """(a, b): pairs across groups that share enough keys to be similar and may still be.
-
-    With distances x and y to the same third set, two sets are at least
-    |x - y| apart.
+        more = stored(links_between_groups(shared, groups, measured), "more-links")
+        if more.head(1):
+            groups = connected_components(links.union(more))
+        # Row numbers rise with the ids, so the least row of a group has its least id.
+        named = groups.join(sets.select(F.col("id").alias("component"), F.col("doc_id").alias("component_id")), "component")
+        return materialize(sets.join(named.select("id", "component_id"), "id", "left").select(
+            "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")), "groups")
+
+
+def links_between_groups(shared: DataFrame, groups: DataFrame, measured: DataFrame) -> DataFrame:
+    """(a, b): links between sets of different groups that have a key in common but aren't its centre.
+
+    Let x and y be what two sets of sizes n and m don't share with their
+    centre.  The sets are linked if 18 * |x & y| >= 9 * (|x| + |y|) - n - m.
+    From the place of the first common shingle in x and in y follows how many
+    there can be at most, so only prefixes of x and y have to meet.
+    """
+    placed = (shared.where("id <> centre").join(groups, "id", "left")
+              .withColumn("component", F.coalesce("component", "id")))
+    several = _with_several_groups(placed, ["key"])
+    members = (placed.join(several, "key").groupBy("id", "n", "component")
+               .agg(F.count("*").alias("keys"), F.collect_set("centre").alias("centres")).where(_enough_keys())
+               .select("id", "component", F.explode("centres").alias("centre")))
+    with (temporary_table(members.join(measured, ["id", "centre"]).select(
+            "id", "centre", "component", "n", "apart", F.size("apart").cast("long").alias("d")), "members") as members,
+          temporary_table(_first_differences(members), "differences") as parts):
+        parts = parts.join(_with_several_groups(parts, ["centre", "part"]), ["centre", "part"])
+        x, y = parts.where("place <= floor(n / 8) + 1").alias("x"), parts.alias("y")
+        least = NEAR * (F.col("x.d") + F.col("y.d")) - F.col("x.n") - F.col("y.n")
+        pairs = (x.join(y, (F.col("x.centre") == F.col("y.centre")) & (F.col("x.part") == F.col("y.part"))
+                        & (F.col("x.component") != F.col("y.component"))
+                        & (F.struct("x.d", "x.id") < F.struct("y.d", "y.id"))
+                        & (least <= 2 * NEAR * (F.col("x.d") - F.col("x.place") + 1))
+                        & (least <= 2 * NEAR * (F.col("y.d") - F.col("y.place") + 1)))
+                 .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(F.min("x.centre").alias("centre")))
+        own = [members.select(F.col("id").alias(end), "centre", F.struct("n", "d", "apart").alias(name))
+               for end, name in (("a", "x"), ("b", "y"))]
+        met = pairs.join(own[0], ["a", "centre"]).join(own[1], ["b", "centre"])
+        return materialize(met.where(
+            2 * NEAR * F.size(F.array_intersect("x.apart", "y.apart")) >= least).select("a", "b"), "found-links")
+
+
+def _with_several_groups(rows: DataFrame, by: list[str]) -> DataFrame:
+    """The values of ``by`` whose rows belong to more than one group."""
+    return rows.groupBy(*by).agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select(*by)
+
+
+def _first_differences(members: DataFrame) -> DataFrame:
+    """(id, centre, component, n, d, part, place): the differences that a link must begin with.
+
+    A linked set differs from the centre in at most n / 4 shingles fewer, so
+    one of the first n / 4 + 1 is common; n / 8 + 1 for the one that differs less.
     """
-    placed = _placed(shared, groups)
-    several = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    with temporary_table(placed.join(several.select("key"), "key"), "open-keys") as open_:
-        x, y = open_.alias("x"), open_.alias("y")
-        # Only numbers go through this shuffle; the distances follow for the pairs that are left.
-        pairs = materialize(
-            x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
-                   & (F.col("x.component") != F.col("y.component")) & _fit("x.n", "y.n"))
-            .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-            .agg(F.count("*").alias("keys"), F.min(F.least("x.n", "y.n")).alias("n"))
-            .where(F.col("keys") >= least_shared(F.col("n"))).select("a", "b"), "near-pairs")
-    known = (measured.groupBy(F.col("a").alias("id")).agg(F.collect_list(F.struct(  # a few for each turn
-        F.col("b").alias("centre"), (1 - F.col("common") / F.col("total")).alias("distance"))).alias("known")))
-    for end, name in (("a", "x_known"), ("b", "y_known")):
-        own = F.array(F.struct(F.col(end).alias("centre"), F.lit(0.0).alias("distance")))
-        pairs = (pairs.join(known.select(F.col("id").alias(end), F.col("known").alias(name)), end, "left")
-                 .withColumn(name, F.coalesce(F.concat(name, own), own)))
-    return pairs.where(~_apart()).select("a", "b")
-
-
-def _apart() -> Column:
-    return F.exists("x_known", lambda u: F.exists("y_known", lambda v: (u["centre"] == v["centre"]) & (
-        F.abs(u["distance"] - v["distance"]) > 1 - PERCENT / 100 + 1e-9)))
+    first = F.slice("apart", F.lit(1), F.floor(F.col("n") / 4).cast("int") + 1)
+    return (members.select("id", "centre", "component", "n", "d", F.posexplode(first).alias("place", "part"))
+            .withColumn("place", F.col("place") + 1))

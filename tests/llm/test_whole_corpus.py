@@ -96,7 +96,7 @@ def test_one_of_equal_rows_keeps_its_text(spark, parts):
     assert got == sorted([(0, a, 0), (1, a, 0), (1, a, a), (1, a, a), (1, b, 0), (2, b, b)])
 
 
-def test_near_duplicates_match_all_pairs(docs, texts):
+def groups_by_all_pairs(texts):
     sets = []
     for text in texts:
         words = re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -104,11 +104,32 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and 100 * len(a & sets[j]) >= 80 * len(a | sets[j]) and group[i] != group[j]:
+            if a and group[i] != group[j] and 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
+    return {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
+def test_near_duplicates_match_all_pairs(docs, texts):
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(docs).collect()}
+    assert got == groups_by_all_pairs(texts)
+
+
+@pytest.mark.parametrize("length, most", [(40, 3), (120, 9)])
+def test_very_many_near_copies_on_both_sides_of_the_limit(spark, length, most):
+    draw = random.Random(length)
+    text = [f"w{i}" for i in range(length)]
+    copies = []
+    for i in range(500):
+        near = list(text)
+        for at in draw.sample(range(length), draw.randint(0, most)):
+            near[at] = draw.choice(["", f"x{i}", "y"])  # left out, replaced by a new word or by a common one
+        copies.append(" ".join(near))
+    docs = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string").repartition(3)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(docs).collect()}
-    assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+    expected = groups_by_all_pairs(copies)
+    assert len({c for _, c in expected.values()}) > 10
+    assert got == expected
 
 
 def test_near_duplicates_of_a_text_that_also_comes_without_an_id(spark):
