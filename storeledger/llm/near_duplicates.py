@@ -16,7 +16,7 @@ turn, so that near copies on both sides of the limit needn't meet in pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 
 import numpy as np
@@ -148,8 +148,8 @@ def indexed_sets(texts: DataFrame) -> DataFrame:
         index, "id long, doc_id long, n long, set_a long, set_b long, rare array<long>, common array<long>")
 
 
-def shared_keys(sets: DataFrame) -> DataFrame:
-    """(key, id, n, centre): the keys that several sets have, with one set of each key as its centre.
+def shared_keys(sets: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """(key, id, n, centre, centre_n): the keys that several sets have, with one set of each key as its centre.
 
     Centres are the least by a hash of their ids, so that keys held by much the same
     sets mostly have the same one.  Keys are counted before they are joined, as
@@ -157,12 +157,13 @@ def shared_keys(sets: DataFrame) -> DataFrame:
     """
     keys = sets.select(F.explode(F.concat("rare", "common")).alias("key"), "id", "n")
     several = keys.groupBy("key").agg(F.count("*").alias("held")).where("held > 1").select("key")
-    with temporary_table(keys.join(several, "key"), "held-keys") as found:
-        # A set with fewer shared keys than any similar pair has can't be in one.
-        enough = (found.groupBy("id", "n").agg(F.count("*").alias("keys")).where(_enough_keys()).select("id"))
-        shared = found.join(enough, "id").select("key", "id", "n")
-        centres = shared.groupBy("key").agg(F.min(F.struct(F.xxhash64("id"), "id"))["id"].alias("centre"))
-        return materialize(shared.join(centres, "key"), "shared-keys")
+    found = stored(keys.join(several, "key"), "held-keys")
+    # A set with fewer shared keys than any similar pair has can't be in one.
+    enough = found.groupBy("id", "n").agg(F.count("*").alias("keys")).where(_enough_keys()).select("id")
+    shared = found.join(enough, "id").select("key", "id", "n")
+    centres = shared.groupBy("key").agg(F.min(F.struct(F.xxhash64("id"), "id", "n")).alias("first"))
+    return stored(shared.join(centres, "key").select(
+        "key", "id", "n", F.col("first.id").alias("centre"), F.col("first.n").alias("centre_n")), "shared-keys")
 
 
 def _enough_keys() -> Column:
@@ -195,38 +196,37 @@ def whole_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return texts.where("id is not null").select("id", "text", bit.alias("bit")).mapInArrow(build, "id long, shingles binary")
 
 
-def differences(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(id, centre, n, common, total, apart) for pairs (id, centre) of documents.
+def differences(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` with common, total and apart of the sets of each id and centre.
 
-    ``n`` is the size of the first set; common and total are the sizes of
-    intersection and union.  ``apart`` lists what only one of the two has, first
-    what the centre lacks, then what the other lacks, each in rising order: one
-    order for all sets compared with that centre.
+    common and total are the sizes of intersection and union.  ``apart`` lists
+    what only one of the two has, first what the centre lacks, then what the
+    other lacks, each in rising order: one order for all sets compared with that centre.
     """
+    columns = ["id", "centre", "component"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, apart = [], [np.zeros(0, np.uint64)]
-            for own, centre in zip(batch.column(2), batch.column(3)):
+            sizes, apart = [], [np.zeros(0, np.uint64)]
+            for own, centre in zip(batch.column(3), batch.column(4)):
                 own, centre = (np.frombuffer(v.as_buffer(), np.uint64) for v in (own, centre))
                 place = np.minimum(np.searchsorted(centre, own), len(centre) - 1)
                 both = centre[place] == own
                 only = np.ones(len(centre), bool)
                 only[place[both]] = False
                 apart.append(np.concatenate([own[~both], centre[only]]))
-                rows.append((len(own), int(both.sum()), len(centre) + len(own) - int(both.sum())))
-            ends = np.cumsum([len(a) for a in apart], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(ends, np.concatenate(apart).view(np.int64))
+                common = int(both.sum())
+                sizes.append((len(own), common, len(own) + len(centre) - common))
+            lists = pa.ListArray.from_arrays(np.cumsum([len(a) for a in apart], dtype=np.int32),
+                                             np.concatenate(apart).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], *(pa.array(c, pa.int64()) for c in list(zip(*rows)) or [()] * 3), lists],
-                names=["id", "centre", "n", "common", "total", "apart"])
+                [*batch.columns[:3], *(pa.array(c, pa.int64()) for c in list(zip(*sizes)) or [()] * 3), lists],
+                names=[*columns, "n", "common", "total", "apart"])
 
-    wanted = pairs.select("id").union(pairs.select("centre"))
-    with temporary_table(whole_sets(texts, wanted), "shingle-sets") as sets:
-        met = (pairs.join(sets.select("id", F.col("shingles").alias("own")), "id")
-               .join(sets.select(F.col("id").alias("centre"), F.col("shingles").alias("other")), "centre"))
-        return materialize(met.select("id", "centre", "own", "other").mapInArrow(
-            compare, "id long, centre long, n long, common long, total long, apart array<long>"), "differences")
+    met = (pairs.select(columns).join(sets.select("id", F.col("shingles").alias("own")), "id")
+           .join(sets.select(F.col("id").alias("centre"), F.col("shingles").alias("other")), "centre"))
+    return met.select(*columns, "own", "other").mapInArrow(
+        compare, "id long, centre long, component long, n long, common long, total long, apart array<long>")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -249,12 +249,17 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             F.count("*").alias("copies"), F.min(F.when(F.col("rare").isNotNull(), F.col("id"))).alias("first")), "classes")
         equal = (sets.join(classes.where("copies > 1"), ["n", "set_a", "set_b"]).where("id <> first")
                  .select(F.col("id").alias("a"), F.col("first").alias("b")))
-        shared = stored(shared_keys(sets.join(classes.select(F.col("first").alias("id")), "id")), "shared-keys")
-        measured = stored(differences(texts, shared.where("id <> centre").select("id", "centre").distinct()), "differences")
-        links = stored(equal.union(measured.where(F.col("common") * 100 >= F.col("total") * PERCENT)
-                                   .select(F.col("id").alias("a"), F.col("centre").alias("b"))), "links")
+        shared = shared_keys(sets.join(classes.select(F.col("first").alias("id")), "id"), stored)
+        alike = PERCENT * F.greatest("n", "centre_n") <= 100 * F.least("n", "centre_n")
+        pairs = shared.where(F.col("id") != F.col("centre")).where(alike).select(
+            "id", "centre", F.col("id").alias("component")).distinct()
+        shingles = stored(whole_sets(texts, shared.select("id")), "shingle-sets")
+        near = differences(shingles, pairs).where(F.col("common") * 100 >= F.col("total") * PERCENT)
+        links = stored(equal.union(near.select(F.col("id").alias("a"), F.col("centre").alias("b"))), "links")
         groups = connected_components(links)
-        more = stored(links_between_groups(shared, groups, measured), "more-links")
+        members = stored(differences(shingles, split_members(shared, groups))
+                         .withColumn("d", F.size("apart").cast("long")), "members")
+        more = stored(links_between_groups(members, stored(_first_differences(members), "first-differences")), "more-links")
         if more.head(1):
             groups = connected_components(links.union(more))
         # Row numbers rise with the ids, so the least row of a group has its least id.
@@ -263,37 +268,36 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")), "groups")
 
 
-def links_between_groups(shared: DataFrame, groups: DataFrame, measured: DataFrame) -> DataFrame:
-    """(a, b): links between sets of different groups that have a key in common but aren't its centre.
+def split_members(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """(id, centre, component): sets that have a key in common with one of another group that isn't its centre."""
+    placed = (shared.where("id <> centre").join(groups, "id", "left")
+              .withColumn("component", F.coalesce("component", "id")))
+    return (placed.join(_with_several_groups(placed, ["key"]), "key").groupBy("id", "n", "component")
+            .agg(F.count("*").alias("keys"), F.collect_set("centre").alias("centres")).where(_enough_keys())
+            .select("id", F.explode("centres").alias("centre"), "component"))
+
+
+def links_between_groups(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """(a, b): links between sets of different groups that have a centre in common.
 
     Let x and y be what two sets of sizes n and m don't share with their
     centre.  The sets are linked if 18 * |x & y| >= 9 * (|x| + |y|) - n - m.
     From the place of the first common shingle in x and in y follows how many
     there can be at most, so only prefixes of x and y have to meet.
     """
-    placed = (shared.where("id <> centre").join(groups, "id", "left")
-              .withColumn("component", F.coalesce("component", "id")))
-    several = _with_several_groups(placed, ["key"])
-    members = (placed.join(several, "key").groupBy("id", "n", "component")
-               .agg(F.count("*").alias("keys"), F.collect_set("centre").alias("centres")).where(_enough_keys())
-               .select("id", "component", F.explode("centres").alias("centre")))
-    with (temporary_table(members.join(measured, ["id", "centre"]).select(
-            "id", "centre", "component", "n", "apart", F.size("apart").cast("long").alias("d")), "members") as members,
-          temporary_table(_first_differences(members), "differences") as parts):
-        parts = parts.join(_with_several_groups(parts, ["centre", "part"]), ["centre", "part"])
-        x, y = parts.where("place <= floor(n / 8) + 1").alias("x"), parts.alias("y")
-        least = NEAR * (F.col("x.d") + F.col("y.d")) - F.col("x.n") - F.col("y.n")
-        pairs = (x.join(y, (F.col("x.centre") == F.col("y.centre")) & (F.col("x.part") == F.col("y.part"))
-                        & (F.col("x.component") != F.col("y.component"))
-                        & (F.struct("x.d", "x.id") < F.struct("y.d", "y.id"))
-                        & (least <= 2 * NEAR * (F.col("x.d") - F.col("x.place") + 1))
-                        & (least <= 2 * NEAR * (F.col("y.d") - F.col("y.place") + 1)))
-                 .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(F.min("x.centre").alias("centre")))
-        own = [members.select(F.col("id").alias(end), "centre", F.struct("n", "d", "apart").alias(name))
-               for end, name in (("a", "x"), ("b", "y"))]
-        met = pairs.join(own[0], ["a", "centre"]).join(own[1], ["b", "centre"])
-        return materialize(met.where(
-            2 * NEAR * F.size(F.array_intersect("x.apart", "y.apart")) >= least).select("a", "b"), "found-links")
+    parts = parts.join(_with_several_groups(parts, ["centre", "part"]), ["centre", "part"])
+    x, y = parts.where("place <= floor(n / 8) + 1").alias("x"), parts.alias("y")
+    least = NEAR * (F.col("x.d") + F.col("y.d")) - F.col("x.n") - F.col("y.n")
+    pairs = (x.join(y, (F.col("x.centre") == F.col("y.centre")) & (F.col("x.part") == F.col("y.part"))
+                    & (F.col("x.component") != F.col("y.component"))
+                    & (F.struct("x.d", "x.id") < F.struct("y.d", "y.id"))
+                    & (least <= 2 * NEAR * (F.col("x.d") - F.col("x.place") + 1))
+                    & (least <= 2 * NEAR * (F.col("y.d") - F.col("y.place") + 1)))
+             .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(F.min("x.centre").alias("centre")))
+    for end, name in (("a", "x"), ("b", "y")):
+        own = members.select(F.col("id").alias(end), "centre", F.struct("n", "d", "apart").alias(name))
+        pairs = pairs.join(own, [end, "centre"])
+    return pairs.where(2 * NEAR * F.size(F.array_intersect("x.apart", "y.apart")) >= least).select("a", "b")
 
 
 def _with_several_groups(rows: DataFrame, by: list[str]) -> DataFrame:
