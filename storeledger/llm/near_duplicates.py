@@ -21,7 +21,7 @@ from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.llm.batches import bound_batches
@@ -152,12 +152,14 @@ def shared_keys(sets: DataFrame, stored: Callable[[DataFrame, str], DataFrame])
     """(key, id, n, centre, centre_n): the keys that several sets have, with one set of each key as its centre.
 
     Centres are the least by a hash of their ids, so that keys held by much the same
-    sets mostly have the same one.  Keys are counted before they are joined, as
-    one may be in very many sets.
+    sets mostly have the same one.  Few sets share a rare key, so those are counted
+    in a window.  A common key may be in very many; they are aggregated first and joined back.
     """
-    keys = sets.select(F.explode(F.concat("rare", "common")).alias("key"), "id", "n")
-    several = keys.groupBy("key").agg(F.count("*").alias("held")).where("held > 1").select("key")
-    found = stored(keys.join(several, "key"), "held-keys")
+    rare = sets.select(F.explode("rare").alias("key"), "id", "n")
+    often = sets.select(F.explode("common").alias("key"), "id", "n")
+    met = rare.withColumn("held", F.count("*").over(Window.partitionBy("key"))).where("held > 1").drop("held")
+    several = often.groupBy("key").agg(F.count("*").alias("held")).where("held > 1").select("key")
+    found = stored(met.union(often.join(several, "key").select("key", "id", "n")), "held-keys")
     # A set with fewer shared keys than any similar pair has can't be in one.
     enough = found.groupBy("id", "n").agg(F.count("*").alias("keys")).where(_enough_keys()).select("id")
     shared = found.join(enough, "id").select("key", "id", "n")
@@ -223,12 +225,20 @@ def differences(sets: DataFrame, pairs: DataFrame) -> DataFrame:
                 [*batch.columns[:3], *(pa.array(c, pa.int64()) for c in list(zip(*sizes)) or [()] * 3), lists],
                 names=[*columns, "n", "common", "total", "apart"])
 
-    met = (pairs.select(columns).join(sets.select("id", F.col("shingles").alias("own")), "id")
-           .join(sets.select(F.col("id").alias("centre"), F.col("shingles").alias("other")), "centre"))
-    return met.select(*columns, "own", "other").mapInArrow(
+    # Both joins read the same columns under the same names, so the sets are shuffled once.
+    met = (pairs.alias("pair").join(sets.alias("own"), F.col("pair.id") == F.col("own.id"))
+           .join(sets.alias("other"), F.col("pair.centre") == F.col("other.id")))
+    return met.select(*(f"pair.{c}" for c in columns), "own.shingles", F.col("other.shingles").alias("others")).mapInArrow(
         compare, "id long, centre long, component long, n long, common long, total long, apart array<long>")
 
 
+def linked(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(a, b): the ``pairs`` (id, centre) whose sets are similar."""
+    compared = differences(sets, pairs.withColumn("component", F.lit(None).cast("long")))
+    return compared.where(F.col("common") * 100 >= F.col("total") * PERCENT).select(
+        F.col("id").alias("a"), F.col("centre").alias("b"))
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id) per document.
 
@@ -243,23 +253,22 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         def stored(frame: DataFrame, name: str) -> DataFrame:
             return tables.enter_context(temporary_table(frame, name))
 
-        sets = stored(indexed_sets(texts), "indexed-sets")
-        # Of equal sets one stands for all.
-        classes = stored(sets.where("n > 0 and id is not null").groupBy("n", "set_a", "set_b").agg(
-            F.count("*").alias("copies"), F.min(F.when(F.col("rare").isNotNull(), F.col("id"))).alias("first")), "classes")
+        with temporary_table(indexed_sets(texts), "indexed-sets") as indexed:
+            sets = stored(indexed.drop("rare", "common"), "sets")
+            # Of equal sets one stands for all.
+            classes = stored(indexed.where("n > 0 and id is not null").groupBy("n", "set_a", "set_b").agg(
+                F.count("*").alias("copies"), F.min(F.when(F.col("rare").isNotNull(), F.col("id"))).alias("first")), "classes")
+            shared = shared_keys(indexed.join(classes.select(F.col("first").alias("id")), "id"), stored)
         equal = (sets.join(classes.where("copies > 1"), ["n", "set_a", "set_b"]).where("id <> first")
                  .select(F.col("id").alias("a"), F.col("first").alias("b")))
-        shared = shared_keys(sets.join(classes.select(F.col("first").alias("id")), "id"), stored)
-        alike = PERCENT * F.greatest("n", "centre_n") <= 100 * F.least("n", "centre_n")
-        pairs = shared.where(F.col("id") != F.col("centre")).where(alike).select(
-            "id", "centre", F.col("id").alias("component")).distinct()
         shingles = stored(whole_sets(texts, shared.select("id")), "shingle-sets")
-        near = differences(shingles, pairs).where(F.col("common") * 100 >= F.col("total") * PERCENT)
-        links = stored(equal.union(near.select(F.col("id").alias("a"), F.col("centre").alias("b"))), "links")
+        alike = PERCENT * F.greatest("n", "centre_n") <= 100 * F.least("n", "centre_n")
+        near = shared.where(F.col("id") != F.col("centre")).where(alike).select("id", "centre").distinct()
+        links = stored(equal.union(linked(shingles, near)), "links")
         groups = connected_components(links)
-        members = stored(differences(shingles, split_members(shared, groups))
-                         .withColumn("d", F.size("apart").cast("long")), "members")
-        more = stored(links_between_groups(members, stored(_first_differences(members), "first-differences")), "more-links")
+        members = differences(shingles, split_members(shared, groups))
+        left = pairs_between_groups(stored(first_differences(members), "first-differences"))
+        more = stored(linked(shingles, left), "more-links")
         if more.head(1):
             groups = connected_components(links.union(more))
         # Row numbers rise with the ids, so the least row of a group has its least id.
@@ -277,40 +286,41 @@ def split_members(shared: DataFrame, groups: DataFrame) -> DataFrame:
             .select("id", F.explode("centres").alias("centre"), "component"))
 
 
-def links_between_groups(members: DataFrame, parts: DataFrame) -> DataFrame:
-    """(a, b): links between sets of different groups that have a centre in common.
+def first_differences(members: DataFrame) -> DataFrame:
+    """(id, centre, component, n, d, part, place): the differences in which a linked set must share some.
+
+    Linked sets of sizes n and m differ by at most (n + m) / 9, and m is at most 5 n / 4.
+    """
+    first = F.slice("apart", F.lit(1), (F.floor(F.col("n") / 4) + _shared_parts("n")).cast("int"))
+    return (members.select("id", "centre", "component", "n", F.size("apart").cast("long").alias("d"),
+                           F.posexplode(first).alias("place", "part")).withColumn("place", F.col("place") + 1))
+
+
+def _shared_parts(size: str | Column) -> Column:
+    """How many common differences are asked for, by the size of the smaller set."""
+    return F.floor((F.col(size) if isinstance(size, str) else size) / 25) + 1
+
+
+def pairs_between_groups(parts: DataFrame) -> DataFrame:
+    """(id, centre): pairs of sets of different groups that may be linked, by their differences from a third.
 
     Let x and y be what two sets of sizes n and m don't share with their
     centre.  The sets are linked if 18 * |x & y| >= 9 * (|x| + |y|) - n - m.
-    From the place of the first common shingle in x and in y follows how many
-    there can be at most, so only prefixes of x and y have to meet.
+    Call that number of common differences t.  Then the first k of them, for any k up to t, are
+    among the first |x| - t + k of x and the first |y| - t + k of y.
     """
     parts = parts.join(_with_several_groups(parts, ["centre", "part"]), ["centre", "part"])
-    x, y = parts.where("place <= floor(n / 8) + 1").alias("x"), parts.alias("y")
-    least = NEAR * (F.col("x.d") + F.col("y.d")) - F.col("x.n") - F.col("y.n")
-    pairs = (x.join(y, (F.col("x.centre") == F.col("y.centre")) & (F.col("x.part") == F.col("y.part"))
-                    & (F.col("x.component") != F.col("y.component"))
-                    & (F.struct("x.d", "x.id") < F.struct("y.d", "y.id"))
-                    & (least <= 2 * NEAR * (F.col("x.d") - F.col("x.place") + 1))
-                    & (least <= 2 * NEAR * (F.col("y.d") - F.col("y.place") + 1)))
-             .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(F.min("x.centre").alias("centre")))
-    for end, name in (("a", "x"), ("b", "y")):
-        own = members.select(F.col("id").alias(end), "centre", F.struct("n", "d", "apart").alias(name))
-        pairs = pairs.join(own, [end, "centre"])
-    return pairs.where(2 * NEAR * F.size(F.array_intersect("x.apart", "y.apart")) >= least).select("a", "b")
+    x, y = parts.where(F.col("place") <= F.floor(F.col("n") / 8) + _shared_parts("n")).alias("x"), parts.alias("y")
+    t = F.ceil((NEAR * (F.col("x.d") + F.col("y.d")) - F.col("x.n") - F.col("y.n")) / (2 * NEAR))
+    k = F.least(t, _shared_parts(F.least("x.n", "y.n")))
+    return (x.join(y, (F.col("x.centre") == F.col("y.centre")) & (F.col("x.part") == F.col("y.part"))
+                   & (F.col("x.component") != F.col("y.component"))
+                   & (F.struct("x.d", "x.id") < F.struct("y.d", "y.id"))
+                   & (F.col("x.place") <= F.col("x.d") - t + k) & (F.col("y.place") <= F.col("y.d") - t + k))
+            .groupBy(F.col("x.centre").alias("third"), F.col("x.id").alias("id"), F.col("y.id").alias("centre"))
+            .agg(F.count("*").alias("met"), F.min(k).alias("k")).where("met >= k").select("id", "centre").distinct())
 
 
 def _with_several_groups(rows: DataFrame, by: list[str]) -> DataFrame:
     """The values of ``by`` whose rows belong to more than one group."""
     return rows.groupBy(*by).agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select(*by)
-
-
-def _first_differences(members: DataFrame) -> DataFrame:
-    """(id, centre, component, n, d, part, place): the differences that a link must begin with.
-
-    A linked set differs from the centre in at most n / 4 shingles fewer, so
-    one of the first n / 4 + 1 is common; n / 8 + 1 for the one that differs less.
-    """
-    first = F.slice("apart", F.lit(1), F.floor(F.col("n") / 4).cast("int") + 1)
-    return (members.select("id", "centre", "component", "n", "d", F.posexplode(first).alias("place", "part"))
-            .withColumn("place", F.col("place") + 1))
