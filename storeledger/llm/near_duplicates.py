@@ -267,10 +267,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         links = stored(equal.union(linked(shingles, near)), "links")
         groups = connected_components(links)
         members = differences(shingles, split_members(shared, groups))
-        left = pairs_between_groups(stored(first_differences(members), "first-differences"))
-        more = stored(linked(shingles, left), "more-links")
-        if more.head(1):
-            groups = connected_components(links.union(more))
+        left = stored(pairs_between_groups(stored(first_differences(members), "first-differences")), "pairs")
+        # The likeliest partner of each set joins most groups; then few pairs are still between groups.
+        ends = left.union(left.select("centre", "id", "met"))
+        for pairs in (ends.groupBy("id").agg(F.max_by("centre", F.struct("met", "centre")).alias("centre")), left):
+            more = stored(linked(shingles, _apart(pairs, groups)), "more-links")
+            if more.head(1):
+                links = links.union(more)
+                groups = connected_components(links)
         # Row numbers rise with the ids, so the least row of a group has its least id.
         named = groups.join(sets.select(F.col("id").alias("component"), F.col("doc_id").alias("component_id")), "component")
         return materialize(sets.join(named.select("id", "component_id"), "id", "left").select(
@@ -302,7 +306,9 @@ def _shared_parts(size: str | Column) -> Column:
 
 
 def pairs_between_groups(parts: DataFrame) -> DataFrame:
-    """(id, centre): pairs of sets of different groups that may be linked, by their differences from a third.
+    """(id, centre, met): pairs of sets of different groups that may be linked, by their differences from a third.
+
+    ``met`` is how many common differences were found.
 
     Let x and y be what two sets of sizes n and m don't share with their
     centre.  The sets are linked if 18 * |x & y| >= 9 * (|x| + |y|) - n - m.
@@ -318,7 +324,15 @@ def pairs_between_groups(parts: DataFrame) -> DataFrame:
                    & (F.struct("x.d", "x.id") < F.struct("y.d", "y.id"))
                    & (F.col("x.place") <= F.col("x.d") - t + k) & (F.col("y.place") <= F.col("y.d") - t + k))
             .groupBy(F.col("x.centre").alias("third"), F.col("x.id").alias("id"), F.col("y.id").alias("centre"))
-            .agg(F.count("*").alias("met"), F.min(k).alias("k")).where("met >= k").select("id", "centre").distinct())
+            .agg(F.count("*").alias("met"), F.min(k).alias("k")).where("met >= k")
+            .groupBy("id", "centre").agg(F.max("met").alias("met")))
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``pairs`` (id, centre) whose ends are in different groups."""
+    for end in ("id", "centre"):
+        pairs = pairs.join(groups.select(F.col("id").alias(end), F.col("component").alias(f"{end}_group")), end, "left")
+    return pairs.where(F.coalesce("id_group", "id") != F.coalesce("centre_group", "centre")).select("id", "centre")
 
 
 def _with_several_groups(rows: DataFrame, by: list[str]) -> DataFrame:
