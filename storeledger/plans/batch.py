@@ -25,6 +25,11 @@ were already partly updated.  A delivery is applied only if it is later than
 the last delivery in ``delivery_log``, which is written last; after a stop
 the load resumes with the first delivery not yet logged, and re-running a
 finished delivery changes nothing.
+
+A faulty delivery can be withdrawn later.  The accepted rows of every delivery
+are kept, so the keys that it brought are computed anew from the other
+deliveries, and only the weeks and delivery folders that hold them are
+written again.
 """
 
 from __future__ import annotations
@@ -271,6 +276,136 @@ class DeliveryLoad:
         counts.write.mode("overwrite").parquet(f"{self._path('delivery_log')}/d={t}")
         return True
 
+    # -- withdrawing a delivery ------------------------------------------------
+    def withdrawn(self) -> list[int]:
+        """The deliveries that were withdrawn."""
+        path = self._path("withdrawn")
+        return sorted(r.t for r in self.spark.read.parquet(path).collect()) if _exists(self.spark, path) else []
+
+    def _delivered(self, rows: str, times: list[int]) -> DataFrame:
+        """The accepted rows of some deliveries, as they were kept when those were applied."""
+        schema = self.spark.read.parquet(f"{self._path('staging')}/t={self.done_times()[0]}/ingest/{rows}").schema
+        paths = [f"{self._path('staging')}/t={t}/ingest/{rows}" for t in times]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _changed_folders(self, table: str, keys: list[str], touched: DataFrame, rows: DataFrame, t: int,
+                         weeks: list | None = None) -> dict[str, DataFrame]:
+        """What to write to replace the rows of the ``touched`` keys by ``rows``.
+
+        That is the whole content of the folders that hold or get such rows,
+        and the list of those that no row is left in.  Rows of a table with one folder per
+        delivery go to the folder of ``t``.  ``weeks`` are those that touched keys belong to.
+        """
+        folder = "store_date" if table in WEEKLY else "t"
+        old = self.spark.read.schema(self.table(table).withColumn("t", F.lit(0).cast("long")).schema if folder == "t"
+                                     else self.table(table).schema).parquet(self._path(table))
+        if weeks is not None and folder == "store_date":
+            old = old.where(F.col("store_date").isin(weeks))
+        new = rows.select(WEEKLY.get(table) or [*PER_DELIVERY[table], F.lit(t).cast("long").alias("t")])
+        hit = old.join(touched, keys, "left_semi").select(folder).union(new.select(folder)).distinct()
+        content = old.join(F.broadcast(hit), folder, "left_semi").join(touched, keys, "left_anti").unionByName(new)
+        return {table: content, f"{table}_emptied": hit.join(content.select(folder).distinct(), folder, "left_anti")}
+
+    def _replace_folders(self, staged: dict[str, DataFrame], table: str) -> None:
+        folder = "store_date" if table in WEEKLY else "t"
+        (staged[table].hint("rebalance", folder).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(folder).parquet(self._path(table)))
+        for row in staged[f"{table}_emptied"].collect():  # weeks or deliveries of one withdrawal
+            staged[table].drop(folder).limit(0).write.mode("overwrite").parquet(f"{self._path(table)}/{folder}={row[0]}")
+
+    def withdraw(self, t: int) -> bool:
+        """Bring every table to the state it would have if delivery ``t`` had never arrived.
+
+        Amounts that it replaced return, unless a later delivery replaced
+        them too.  Later loads don't apply it again.  False (and nothing
+        written) if no such delivery was applied or it was withdrawn before.  A withdrawal that was stopped is
+        ended by calling this again; do so before the next delivery is applied.
+        """
+        gone = self.withdrawn()
+        if t not in self.done_times() or t in gone:
+            return False
+        others = [u for u in self.done_times() if u != t and u not in gone]
+        sales_t, features_t = self._delivered("sales", [t]), self._delivered("features", [t])
+        weeks = [r[0] for r in sales_t.select("store_date").union(features_t.select("store_date")).distinct().collect()]
+        in_weeks = F.col("store_date").isin(weeks)
+        sales, features = self._delivered("sales", others), self._delivered("features", others)
+
+        def facts():
+            # The fact keys of its sales, and those of the store-weeks of its features.
+            store_weeks = features_t.select(STORE_WEEK_KEY).distinct()
+            keys = sales_t.select(SALES_KEY).union(
+                sales.where(in_weeks).join(store_weeks, STORE_WEEK_KEY, "left_semi").select(SALES_KEY)).distinct()
+            return {"keys": keys, "store_weeks": store_weeks}
+
+        touched = self._stage(t, "withdrawn-keys", facts)
+        keys, store_weeks = touched["keys"], touched["store_weeks"]
+
+        def history():
+            own_sales = sales.where(in_weeks).join(keys, SALES_KEY, "left_semi")
+            own_features = features.where(in_weeks).join(
+                keys.select(STORE_WEEK_KEY).union(store_weeks).distinct(), STORE_WEEK_KEY, "left_semi")
+            return {"history": hist.history_over_deliveries(own_sales, own_features),
+                    "raw_sales": merge.latest_as_of(own_sales, SALES_KEY),
+                    "raw_features": merge.latest_as_of(own_features.join(store_weeks, STORE_WEEK_KEY, "left_semi"),
+                                                       STORE_WEEK_KEY)}
+
+        new = self._stage(t, "withdrawn-history", history)
+
+        def folders():
+            opened = new["history"].where("valid_to is null")
+            change = lambda table, by, those, rows: self._changed_folders(table, by, those, rows, t, weeks)
+            return (change("raw_sales", SALES_KEY, keys, new["raw_sales"])
+                    | change("raw_features", STORE_WEEK_KEY, store_weeks, new["raw_features"])
+                    | change("history_open", SALES_KEY, keys, opened)
+                    | change("fact", SALES_KEY, keys, hist.current_fact(opened))
+                    | change("history_closed", SALES_KEY, keys, new["history"].where("valid_to is not null")))
+
+        changed = self._stage(t, "withdrawn-facts", folders)
+        for table in ("raw_sales", "raw_features", "history_open", "fact", "history_closed"):
+            self._replace_folders(changed, table)
+        if not self.history_only:
+            self._withdraw_from_dimensions(t, sales_t, sales, others, keys)
+        self.spark.createDataFrame([(t,)], "t long").write.mode("append").parquet(self._path("withdrawn"))
+        return True
+
+    def _withdraw_from_dimensions(self, t: int, sales_t: DataFrame, sales: DataFrame, others: list[int],
+                                  keys: DataFrame) -> None:
+        """The part of a withdrawal after the fact: stores, dimensions and gold."""
+        stores_t, stores = self._delivered("stores", [t]), self._delivered("stores", others)
+
+        def dimensions():
+            # Rows entered before the delivery don't depend on it.
+            since = F.col("insert_date") >= F.timestamp_micros(F.lit(t))
+            dates = (self.table("date_dim").where(since).select("store_date")
+                     .join(sales_t, "store_date", "left_semi").distinct())
+            entered = self.table("store_dim").where(since).select(STORE_DEPT_KEY)
+            pairs = (entered.join(sales_t, STORE_DEPT_KEY, "left_semi")
+                     .union(entered.join(stores_t, "store_id", "left_semi")).distinct())
+            own = stores_t.select("store_id").distinct()
+            raw_stores = merge.latest_as_of(stores.join(own, "store_id", "left_semi"), ["store_id"])
+            return (self._changed_folders("date_dim", ["store_date"], dates, dims.date_dim_incremental_over_deliveries(
+                        sales.join(F.broadcast(dates), "store_date", "left_semi")), t)
+                    | self._changed_folders("store_dim", STORE_DEPT_KEY, pairs, dims.store_dim_incremental_over_deliveries(
+                        sales.join(pairs, STORE_DEPT_KEY, "left_semi"), stores), t)
+                    | {"raw_stores": self.table("raw_stores").join(own, "store_id", "left_anti")
+                       .unionByName(raw_stores.select(RAW_STORES_COLUMNS))})
+
+        changed = self._stage(t, "withdrawn-dimensions", dimensions)
+        self._replace_folders(changed, "date_dim")
+        self._replace_folders(changed, "store_dim")
+        self._replace(changed["raw_stores"], "raw_stores")
+
+        def gold():
+            pairs = keys.select(STORE_DEPT_KEY).distinct()
+            latest = self.table("latest_fact").join(pairs, STORE_DEPT_KEY, "left_anti").unionByName(
+                gold_ops.latest_fact(self.table("fact").join(pairs, STORE_DEPT_KEY, "left_semi")))
+            return {"latest_fact": latest, "gold": gold_ops.gold(
+                latest, gold_ops.large_stores(self.table("store_dim")), self.table("date_dim"))}
+
+        final = self._stage(t, "withdrawn-gold", gold)
+        self._replace(final["latest_fact"], "latest_fact")
+        self._replace(final["gold"], "gold")
+
     def run(self, times: list[int]) -> list[int]:
         """Apply the given deliveries in time order; returns those applied now."""
         return [t for t in sorted(times) if self.apply(t)]

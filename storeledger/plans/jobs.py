@@ -8,6 +8,8 @@ DataFrame.  Jobs that store tables write under the session's storage root
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,13 @@ from storeledger.sources.files import landing_files as _landing_files
 
 # Instant at which ``fact_as_of`` reads the history (UTC).
 FACT_AS_OF_INSTANT = "2023-12-20 00:00:00"
+# The delivery that ``withdraw_delivery`` takes back (UTC).
+WITHDRAWN_DELIVERY = "2023-12-25 04:10:00"
+
+
+def micros(instant: str) -> int:
+    """Microseconds since 1970 of an instant in UTC, which is how deliveries are named."""
+    return int(datetime.fromisoformat(instant).replace(tzinfo=timezone.utc).timestamp()) * 1_000_000
 
 
 # -- ingest -----------------------------------------------------------------
@@ -375,6 +384,13 @@ def batch_load(spark, feeds_dir):
     return load.counts()
 
 
+def withdraw_delivery(spark, feeds_dir, delivered_at: str = WITHDRAWN_DELIVERY):
+    """The fact history of a stored load after one of its deliveries was withdrawn again."""
+    load = batch.run_batch_load(spark, feeds_dir, new_run_dir(spark, "withdrawal"))
+    load.withdraw(micros(delivered_at))
+    return load.table("fact_history").select(HISTORY_COLUMNS)
+
+
 def layer_row_counts(spark, feeds_dir):
     """Row count of every layer table after all deliveries."""
     return runs.layer_row_counts(Layers(spark, feeds_dir))
