@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from storeledger.operators import dimensions as dims
 from storeledger.operators import history as hist
-from storeledger.operators import ingest, modeling, quality, reports
+from storeledger.operators import ingest, modeling, monitoring, quality, reports
 from storeledger.plans import batch, runs
 from storeledger.plans.layers import Layers
 from storeledger.schemas import HISTORY_COLUMNS
@@ -238,6 +238,32 @@ def check_suite(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return quality.check_suite(spark, lay.date_dim, lay.store_dim, lay.fact)
 
 
+# -- following the load ---------------------------------------------------------
+
+def check_results_by_delivery(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every check after each delivery, kept in a stored table."""
+    lay = Layers(spark, feeds_dir)
+    results = monitoring.check_results(lay.date_dim, lay.store_dim, lay.history, lay.deliveries())
+    return monitoring.store_check_results(results, new_run_dir(spark, "check-results"))
+
+
+def store_week_feature_gaps(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Store-weeks with sales but no features after each delivery."""
+    lay = Layers(spark, feeds_dir)
+    return monitoring.feature_gaps(lay.sales_versions, lay.feature_versions, lay.deliveries("dept_sales", "feature_lines"))
+
+
+def sales_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sales per week from the raw table to the star, with what was lost and repeated on the way."""
+    lay = Layers(spark, feeds_dir)
+    return monitoring.reconcile_sales(lay.merged_sales(), lay.fact, lay.store_dim, lay.star)
+
+
+def comparable_sales_growth(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Growth of weekly sales over a year, of the stores that reported in both weeks."""
+    return monitoring.comparable_growth(Layers(spark, feeds_dir).fact)
+
+
 # -- reports on gold ----------------------------------------------------------
 
 def report_sales_by_store_holiday(spark, feeds_dir):
