@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 from storeledger.llm.batches import bound_batches
 from storeledger.llm.labelled_pages import PAGES
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# Comments, tags and declarations.  As in browsers, quotes count only where an attribute's value
+# begins, and what is left open goes on to the end of the page, so nothing is read twice.
+TOKEN = re.compile(r"""
+    <!--.*?(?:-->|\Z)
+    | <(/?)([a-zA-Z][^\s/>]*+)
+      ((?: [\s/]++ | [^\s/>][^\s/>=]*+ (?: \s*+=\s*+ (?: "[^"]*+(?:"|\Z) | '[^']*+(?:'|\Z) | [^\s>"'][^\s>]*+ )? )? )*+)
+      (?:>|\Z)
+    | <[!?][^>]*+(?:>|\Z)""", re.S | re.X)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 NAME = re.compile(r"[a-z]+")
 # Text of these is not shown, or is no running text.
@@ -244,6 +251,8 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str =
                       labelled: list[str] | None = None) -> DataFrame:
     """``pages`` without their html, with the main text and its length in code points (n_chars).
 
+    One row for each row of ``pages``, repeated ones too; a null or empty page has an empty text.
+
     ``labelled`` are pages to learn from, marked like those of
     ``labelled_pages``.  Equally named columns are replaced.
     """

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,3 +111,21 @@ def test_page_blocks(spark):
     rows = extract_main_text(spark.createDataFrame([(1, html), (2, None), (3, "")], "page_id long, html string")).collect()
     assert [r.text for r in rows] == ["A & B\n\none two three\n\nfour", "", ""]
     assert rows[0].n_chars == len(rows[0].text)
+
+
+@pytest.mark.parametrize("source, texts", [
+    ("<p title=it's>Don't stop here now.</p>", ["Don't stop here now."]),
+    ("""<p title="a > b" class='x>y' data-z=">">one</p><p a = b/ c'd=e>two</p>""", ["one", "two"]),
+    ("<p =x>one</p><p a=>two</p><p a='1'b=\"2\">three</p>", ["one", "two", "three"]),
+    ("1 < 2 <!-- > --> <!doctype x> and <br/>3", ["1 < 2 and 3"]),
+    ("<p>shown</p><p title='never closed>hidden", ["shown"]),
+])
+def test_tags_follow_the_rules_for_attributes(source, texts):
+    assert [text for _, text in Page(source).blocks] == texts
+
+
+@pytest.mark.parametrize("piece", ["<a b='x", "<a b=\"x ", "<a ", "<!x", "<a b='x\" c=y", "<!--"])
+def test_long_broken_pages_take_linear_time(piece):
+    start = time.process_time()
+    Page("<p>text</p>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 5
