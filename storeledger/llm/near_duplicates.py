@@ -308,7 +308,7 @@ def _shared_parts(size: str | Column) -> Column:
 def pairs_between_groups(parts: DataFrame) -> DataFrame:
     """(id, centre, met): pairs of sets of different groups that may be linked, by their differences from a third.
 
-    ``met`` is how many common differences were found.
+    ``met`` is the share of the common differences needed that was found.
 
     Let x and y be what two sets of sizes n and m don't share with their
     centre.  The sets are linked if 18 * |x & y| >= 9 * (|x| + |y|) - n - m.
@@ -324,8 +324,8 @@ def pairs_between_groups(parts: DataFrame) -> DataFrame:
                    & (F.struct("x.d", "x.id") < F.struct("y.d", "y.id"))
                    & (F.col("x.place") <= F.col("x.d") - t + k) & (F.col("y.place") <= F.col("y.d") - t + k))
             .groupBy(F.col("x.centre").alias("third"), F.col("x.id").alias("id"), F.col("y.id").alias("centre"))
-            .agg(F.count("*").alias("met"), F.min(k).alias("k")).where("met >= k")
-            .groupBy("id", "centre").agg(F.max("met").alias("met")))
+            .agg(F.count("*").alias("met"), F.min(k).alias("k"), F.min(t).alias("t")).where("met >= k")
+            .groupBy("id", "centre").agg(F.max(F.col("met") / F.col("t")).alias("met")))
 
 
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
