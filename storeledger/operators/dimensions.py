@@ -97,6 +97,30 @@ def scd1_upsert(target: DataFrame | None, source: DataFrame, keys: list[str],
                     F.when(take_src, _ts(run_ts)).otherwise(F.col("update_date")).alias("update_date"))
 
 
+def date_dim_upsert(target: DataFrame | None, source: DataFrame, run_ts) -> DataFrame:
+    """Type-1 merge of dates whose set of holiday flags changed.
+
+    ``source`` has all rows of the dates it covers.  If they differ from the
+    stored rows of a date (NULL equals NULL), they replace those, keep their
+    earliest insert_date and get update_date ``run_ts``.  New dates are
+    inserted; all other rows stay.
+    """
+    if target is None:
+        return source
+
+    def per_date(df: DataFrame, flags: str) -> DataFrame:  # at most three flags a date
+        return df.groupBy("date_id").agg(
+            F.sort_array(F.collect_set(F.struct("store_date", "isholiday"))).alias(flags),
+            F.min("insert_date").alias(f"{flags}_since"))
+
+    changed = (per_date(source, "new").join(per_date(target, "old"), "date_id", "left")
+               .where(~F.col("new").eqNullSafe(F.col("old"))).select("date_id", "old_since"))
+    rows = source.join(changed, "date_id").select(
+        "date_id", "store_date", "isholiday", F.coalesce("old_since", _ts(run_ts)).alias("insert_date"),
+        _ts(run_ts).alias("update_date"))
+    return target.join(changed, "date_id", "left_anti").unionByName(rows)
+
+
 # ---------------------------------------------------------------------------
 # Dimensions after applying every delivery in order, from all accepted rows.
 # ``sales_versions`` / ``store_versions`` hold at most one accepted row per key

@@ -67,17 +67,23 @@ def feed_reader(spark: SparkSession, feeds_dir: str) -> FeedReader:
     return lambda name, t: read_feed(spark, feeds_dir, name, delivery=t)
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """A path on any Hadoop file system, and that file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _fs(spark, path)
+    hpath, fs = hadoop_path(spark, path)
     return fs.exists(hpath)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the write of a table to ``path`` ended."""
+    return _exists(spark, f"{path}/_SUCCESS")
+
+
 class DeliveryLoad:
     """Stored layer tables maintained one delivery at a time."""
 
@@ -107,7 +113,7 @@ class DeliveryLoad:
     def _declare(self, df: DataFrame, table: str) -> None:
         """Store the columns of a table, as a table without rows, before its first write."""
         path = self._path(f"schemas/{table}")
-        if not _exists(self.spark, f"{path}/_SUCCESS"):
+        if not is_complete(self.spark, path):
             self.spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
 
     def _stage(self, t: int, step: str, build: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
@@ -182,13 +188,15 @@ class DeliveryLoad:
         delta["rejected"].write.mode("overwrite").parquet(f"{self._path('quarantine')}/t={t}")
         delta["conflicts"].write.mode("overwrite").parquet(f"{self._path('feature_conflicts')}/t={t}")
         sales_d, feats_d = delta["sales"], delta["features"]
-        weeks = sales_d.select("store_date").union(feats_d.select("store_date")).distinct()
+        # A list, so that it prunes the week partitions before they are read.
+        weeks = F.col("store_date").isin([r[0] for r in sales_d.select("store_date").union(
+            feats_d.select("store_date")).distinct().collect()])
 
         def raw():
             out = {}
             for table, rows, key in (("raw_sales", sales_d, SALES_KEY),
                                      ("raw_features", feats_d, STORE_WEEK_KEY)):
-                old = None if first else self.table(table).join(weeks, "store_date", "left_semi")
+                old = None if first else self.table(table).where(weeks)
                 out[table] = merge.upsert(old, rows.select(WEEKLY[table]), key)
             if not self.history_only:
                 stores_d = delta["stores"].select(RAW_STORES_COLUMNS)
@@ -211,7 +219,7 @@ class DeliveryLoad:
             if first:
                 opened = hist.scd2_init(source, t)
                 return {"closed": opened.limit(0), "open_weeks": opened}
-            open_weeks = self.table("history_open").join(weeks, "store_date", "left_semi")
+            open_weeks = self.table("history_open").where(weeks)
             applied = hist.scd2_apply(open_weeks.join(touched, SALES_KEY, "left_semi"), source, t)
             kept = open_weeks.join(touched, SALES_KEY, "left_anti")
             return {"closed": applied.where(F.col("valid_to").isNotNull()),

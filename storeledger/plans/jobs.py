@@ -18,6 +18,7 @@ from storeledger.operators import history as hist
 from storeledger.operators import ingest, modeling, monitoring, quality, reports
 from storeledger.plans import batch, runs
 from storeledger.plans.layers import Layers
+from storeledger.plans.tables import DimensionLoad, StoredTable
 from storeledger.schemas import HISTORY_COLUMNS
 from storeledger.session import new_run_dir
 from storeledger.streaming import feeds as streaming
@@ -34,6 +35,15 @@ def micros(instant: str) -> int:
     return int(datetime.fromisoformat(instant).replace(tzinfo=timezone.utc).timestamp()) * 1_000_000
 
 
+def _store(spark: SparkSession, table: str, rows: DataFrame, t: int) -> DataFrame:
+    """Replace a stored table by its rows after delivery ``t``."""
+    return StoredTable(spark, new_run_dir(spark, table)).replace(rows, t)
+
+
+def _dimension_load(spark: SparkSession, feeds_dir: str, overwrite: bool) -> DimensionLoad:
+    return DimensionLoad(spark, new_run_dir(spark, "dimensions"), batch.feed_reader(spark, feeds_dir), overwrite)
+
+
 # -- ingest -----------------------------------------------------------------
 
 def ingest_stores(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -104,36 +114,38 @@ def date_dim_build(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The date dimension as created by the first delivery."""
     lay = Layers(spark, feeds_dir)
     t = lay.deliveries("dept_sales")[0]
-    return dims.date_dim_rows(lay.merged_sales(t), t)
+    return _store(spark, "date-dim", dims.date_dim_rows(lay.merged_sales(t), t), t)
 
 
 def date_dim_incremental(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """The insert-only date dimension after every delivery."""
-    return Layers(spark, feeds_dir).date_dim
+    """The date dimension after inserting the new dates of each delivery into the stored table."""
+    return _dimension_load(spark, feeds_dir, overwrite=False).merge_dates(
+        Layers(spark, feeds_dir).deliveries("dept_sales"))
 
 
 def date_dim_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """The type-1 merged date dimension after every delivery."""
-    return dims.date_dim_upsert_over_deliveries(Layers(spark, feeds_dir).sales_in.accepted)
+    """The date dimension after a type-1 merge of each delivery into the stored table."""
+    return _dimension_load(spark, feeds_dir, overwrite=True).merge_dates(
+        Layers(spark, feeds_dir).deliveries("dept_sales"))
 
 
 def store_dim_build(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The store dimension as created by the first delivery."""
     lay = Layers(spark, feeds_dir)
     t = lay.deliveries("store_feed", "dept_sales")[0]
-    return dims.store_dim_rows(lay.merged_sales(t), lay.merged_stores(t), t)
+    return _store(spark, "store-dim", dims.store_dim_rows(lay.merged_sales(t), lay.merged_stores(t), t), t)
 
 
 def store_dim_incremental(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """The insert-only store dimension after every delivery."""
-    return Layers(spark, feeds_dir).store_dim
+    """The store dimension after inserting the new pairs of each delivery into the stored table."""
+    return _dimension_load(spark, feeds_dir, overwrite=False).merge_stores(
+        Layers(spark, feeds_dir).deliveries("store_feed", "dept_sales"))
 
 
 def store_dim_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """The type-1 upserted store dimension after every delivery."""
-    lay = Layers(spark, feeds_dir)
-    return dims.store_dim_upsert_over_deliveries(lay.sales_in.accepted, lay.stores_in.accepted,
-                                                 lay.merged_stores())
+    """The store dimension after a type-1 merge of each delivery into the stored table."""
+    return _dimension_load(spark, feeds_dir, overwrite=True).merge_stores(
+        Layers(spark, feeds_dir).deliveries("store_feed", "dept_sales"))
 
 
 def large_stores(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -147,7 +159,8 @@ def fact_history_initial(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The version history as created by the first delivery."""
     lay = Layers(spark, feeds_dir)
     t = lay.deliveries("dept_sales", "feature_lines")[0]
-    return hist.scd2_init(hist.fact_source(lay.merged_sales(t), lay.merged_features(t), t), t)
+    source = hist.fact_source(lay.merged_sales(t), lay.merged_features(t), t)
+    return _store(spark, "fact-history", hist.scd2_init(source, t), t)
 
 
 def fact_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -163,7 +176,8 @@ def fact_history_changes(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def fact_current(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The current fact: the open version of every key."""
-    return Layers(spark, feeds_dir).fact
+    lay = Layers(spark, feeds_dir)
+    return _store(spark, "fact", lay.fact, lay.deliveries("dept_sales", "feature_lines")[-1])
 
 
 def fact_as_of(spark: SparkSession, feeds_dir: str, instant: str = FACT_AS_OF_INSTANT) -> DataFrame:
@@ -188,7 +202,8 @@ def latest_fact(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def gold(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The reduced gold table."""
-    return Layers(spark, feeds_dir).gold
+    lay = Layers(spark, feeds_dir)
+    return _store(spark, "gold", lay.gold, lay.deliveries()[-1])
 
 
 def sales_star(spark: SparkSession, feeds_dir: str) -> DataFrame:
