@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from storeledger.llm.bpe import encode_documents, read_tokenizer
 from storeledger.llm.mixing import mix_sources
 from storeledger.llm.near_duplicates import similar_groups
-from storeledger.llm.rows import with_row_numbers
+from storeledger.llm.rows import named_back, renamed, with_row_numbers
 from storeledger.llm.secrets import redact_secrets
 from storeledger.llm.toxicity import learn_toxicity, score_toxicity
 from storeledger.session import materialize
@@ -24,8 +24,9 @@ TOXIC = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that aren't toxic, judged by a model learned from the labelled ones."""
     model = learn_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    scored = score_toxicity(docs, model, score_col="toxic_score", keep_text=True)
-    return scored.where(F.col("toxic_score") < TOXIC).select(docs.columns)
+    docs, names = renamed(docs)
+    scored = score_toxicity(docs, model, text_col=names["text"], score_col="toxic_score", keep_text=True)
+    return scored.where(F.col("toxic_score") < TOXIC).select(named_back(names))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,11 +34,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows with the same id or none are documents of their own; those without come last.
     """
-    rows = with_row_numbers(docs, "row_number")
-    groups = similar_groups(rows, "row_number")
+    docs, names = renamed(docs)
+    rows = with_row_numbers(docs, "row_number", names["doc_id"], names["text"])
+    groups = similar_groups(rows, "row_number", names["text"])
     # Stored, so that Spark knows how few they are when it plans the join.
     dropped = materialize(groups.where("component_id <> doc_id").select(F.col("doc_id").alias("row_number")), "near-duplicates")
-    return rows.join(dropped, "row_number", "left_anti").select(docs.columns)
+    return rows.join(dropped, "row_number", "left_anti").select(named_back(names))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

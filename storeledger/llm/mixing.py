@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.llm.rows import named_back, renamed
 from storeledger.session import materialize
 
 # A Poisson draw with a large mean is the sum of draws with means up to this.
@@ -73,9 +74,9 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     size: it broadcasts a small one and otherwise joins by sorting, splitting
     a source that holds much of the corpus.
     """
-    columns = [c for c in docs.columns if c != copy_col]
     rates = source_rates(docs, weights, temperature, source_col, text_col)
-    row = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
+    docs, names = renamed(docs)
+    row = F.xxhash64(F.lit(seed), F.col(names[id_col]), F.col(names[text_col]))
 
     def uniform(part: Column) -> Column:
         bits = F.xxhash64(F.col("mix_row"), part).bitwiseAND(F.lit((1 << 53) - 1))
@@ -84,13 +85,13 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     draws = F.transform(F.sequence(F.lit(1), F.col("mix_parts")), uniform)
     copies = F.aggregate(draws, F.lit(0), lambda n, u: n + F.size(F.filter("mix_cdf", lambda c: c <= u)))
     counted = (docs.withColumn("mix_row", row)
-               .join(rates, F.col(source_col).eqNullSafe(F.col("mix_source")))
+               .join(rates, F.col(names[source_col]).eqNullSafe(F.col("mix_source")))
                .withColumn("mix_copies", copies)
                .where("mix_copies > 0"))
-    repeated = counted.select(*[F.col(f"`{c}`") for c in columns], "mix_row",
-                              F.explode(F.sequence(F.lit(1), F.col("mix_copies"))).alias(copy_col))
-    place = F.xxhash64(F.lit(seed + 1), F.col("mix_row"), F.col(copy_col))
+    repeated = counted.select(*names.values(), "mix_row",
+                              F.explode(F.sequence(F.lit(1), F.col("mix_copies"))).alias("mix_copy"))
+    place = F.xxhash64(F.lit(seed + 1), F.col("mix_row"), F.col("mix_copy"))
     return (repeated.withColumn("mix_place", place)
             .repartition("mix_place")
             .sortWithinPartitions("mix_place")
-            .select(*[F.col(f"`{c}`") for c in columns], copy_col))
+            .select(*named_back(names, (copy_col,)), F.col("mix_copy").alias(copy_col)))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.llm.rows import named_back, renamed
 from storeledger.session import materialize
 
 BLANKS = "\\x20\\x09-\\x0D"
@@ -30,18 +31,19 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     words inside five-word windows that occur more than once in the text.  A
     null text counts as empty.  Equally named columns are replaced.
     """
-    names = ["n_words", "word_chars", "n_symbols", "n_upper", "n_lines", "n_dup_lines", "n_repeat_words"]
-    kept = [c for c in docs.columns if c != text_col and c not in names]
+    measures = ("n_words", "word_chars", "n_symbols", "n_upper", "n_lines", "n_dup_lines", "n_repeat_words")
+    docs, names = renamed(docs)
+    kept = [new for old, new in names.items() if old != text_col and old not in measures]
     text = F.coalesce(F.col("q_text"), F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda s: s.rlike(f"[^{BLANKS}]"))
     words = F.filter(F.split(text, f"[{BLANKS}]+", -1), lambda w: w != "")
-    split = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(text_col).alias("q_text")).select(
-        *[F.col(f"`{c}`") for c in kept],
+    split = docs.select(*kept, F.col(names[text_col]).alias("q_text")).select(
+        *kept,
         words.alias("q_words"), lines.alias("q_lines"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count(text, F.lit("\\p{Lu}")).cast("long").alias("n_upper"))
     hashed = split.select(
-        *[F.col(f"`{c}`") for c in kept], "n_symbols", "n_upper",
+        *kept, "n_symbols", "n_upper",
         F.size("q_words").cast("long").alias("n_words"),
         F.length(F.array_join("q_words", "")).cast("long").alias("word_chars"),
         F.size("q_lines").cast("long").alias("n_lines"),
@@ -68,7 +70,7 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.transform("q_starts", lambda p, i: F.least(
             F.coalesce(F.get("q_starts", i + 1) - p, F.lit(WINDOW)), F.lit(WINDOW))),
         F.lit(0), lambda a, b: a + b)
-    return started.select(*[F.col(f"`{c}`") for c in kept], *names[:-1],
+    return started.select(*named_back(names, (text_col, *measures)), *measures[:-1],
                           F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
 
 

@@ -1,13 +1,27 @@
-"""Numbers that tell the rows of a table apart."""
+"""Numbers that tell the rows of a table apart, and names that leave room for more columns."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.session import materialize
 
 
+def renamed(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with its columns called column_0, column_1, ..., and those names by the old ones.
+
+    An operator can then add columns of its own without clashing with any of ``docs``.
+    """
+    names = {c: f"column_{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def named_back(names: dict[str, str], without: tuple[str, ...] = ()) -> list[Column]:
+    """The columns of a table from :func:`renamed` under their old names."""
+    return [F.col(new).alias(old) for old, new in names.items() if old not in without]
+
+
 def with_row_numbers(docs: DataFrame, name: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with a column ``name`` that has another number in each row and rises with the ids.
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.llm.rows import named_back, renamed
+
 ASSIGN = ("(?i:(password|passwd|secret|token|api_?key))[\"']?\\x20*[:=]\\x20*[\"']?"
           "([A-Za-z0-9+/_.=-]+)")
 ACCESS = "AKIA[A-Z0-9]{16,}"
@@ -86,10 +88,10 @@ def find_secrets(docs: DataFrame, text_col: str = "text", base_col: str = "base_
     search works within each row, so it moves no text and repeated rows or
     very frequent secrets gather nowhere.
     """
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (base_col, all_col)]
-    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    docs, names = renamed(docs)
+    text = F.coalesce(F.col(names[text_col]), F.lit(""))
     strong = docs.select(
-        *kept, matches(text, ASSIGN, "assign", shortest=6).alias("s_assign"),
+        "*", matches(text, ASSIGN, "assign", shortest=6).alias("s_assign"),
         matches(text, ACCESS, "access").alias("s_access"), matches(text, HEX, "hex").alias("s_hex"),
         matches(text, IDENTIFIER, "identifier").alias("s_identifier"))
     named = (F.size("s_identifier") > 0) | (F.size("s_access") > 0)
@@ -104,7 +106,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", base_col: str = "base_
         near(F.col("s_identifier"), F.col("s_secrets")), near(F.col("s_random"), F.col("s_names")),
         near(near(F.col("s_endpoint"), F.col("s_names")), F.col("s_secrets")))
     base = F.concat("s_assign", "s_access", "s_hex")
-    return secret.select(*kept, F.sort_array(base).alias(base_col),
+    return secret.select(*named_back(names, (base_col, all_col)), F.sort_array(base).alias(base_col),
                          F.sort_array(F.concat(base, linked)).alias(all_col))
 
 
@@ -129,8 +131,9 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[REDACT
 
     Overlapping spans are replaced as one.
     """
-    found = find_secrets(docs, text_col, "s_base", "s_all")
-    text = F.col(f"`{text_col}`")
+    docs, names = renamed(docs)
+    found = find_secrets(docs, names[text_col], "s_base", "s_all")
+    text = F.col(names[text_col])
 
     def step(acc: Column, x: Column) -> Column:
         fresh = x["start"] >= acc["at"]
@@ -141,5 +144,5 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[REDACT
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
     clean = F.aggregate("s_all", start, step, lambda acc: F.concat(
         F.array_join(acc["out"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
-    return found.withColumn(text_col, F.when(F.size("s_all") > 0, clean).otherwise(text)).select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    return found.withColumn(names[text_col], F.when(F.size("s_all") > 0, clean).otherwise(text)).select(
+        *named_back(names))

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from corpus_pipeline import drop_near_duplicates
+from corpus_pipeline import drop_near_duplicates, hide_secrets, mix, run
 from storeledger.llm import repeats
 from storeledger.llm.mixing import mix_sources
 from storeledger.llm.near_duplicates import similar_groups
@@ -215,6 +215,24 @@ def test_mixing_reaches_the_weights(spark):
     assert mix_sources(docs).collect() == mix_sources(docs).collect()
 
 
+@pytest.mark.parametrize("apply", [
+    mix_sources, find_secrets, text_measures, lambda d: drop_near_duplicates(d.sparkSession, d, ""),
+    lambda d: hide_secrets(d.sparkSession, d, ""), lambda d: mix(d.sparkSession, d, "")])
+def test_columns_of_the_caller_are_kept(spark, apply):
+    extra = ["mix_row", "mix_cdf", "mix_copy", "s_all", "s_hex", "q_words", "row_number", "column_0", "n"]
+    docs = spark.createDataFrame([(i, "one two", "s", 7, *extra) for i in range(9)],
+                                 ["doc_id", "text", "source", "n_chars", *extra])
+    assert {tuple(r) for r in apply(docs).select(extra).collect()} == {tuple(extra)}
+
+
+def test_all_stages_in_turn(spark, small):
+    # What is left was neither rejected nor repeated by another document, and its ids give its text.
+    docs = run(spark, small).collect()
+    assert docs and all(d.exact and d.n_tokens == len(d.ids) for d in docs)
+    known = {r.doc_id for r in spark.read.parquet(f"{small}/documents.parquet").select("doc_id").collect()}
+    assert {d.doc_id for d in docs} < known
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
