@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from storeledger.operators import dimensions as dims
 from storeledger.operators import history as hist
-from storeledger.operators import ingest, modeling, monitoring, quality, reports
+from storeledger.operators import ingest, lifts, modeling, monitoring, quality, reports
 from storeledger.plans import batch, runs
 from storeledger.plans.layers import Layers
 from storeledger.plans.tables import DimensionLoad, StoredTable
@@ -279,6 +279,11 @@ def comparable_sales_growth(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return monitoring.comparable_growth(Layers(spark, feeds_dir).fact)
 
 
+def sales_reporting_gaps(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Runs of weeks in which a store's department reported no sales."""
+    return monitoring.reporting_gaps(Layers(spark, feeds_dir).merged_sales())
+
+
 # -- reports on gold ----------------------------------------------------------
 
 def report_sales_by_store_holiday(spark, feeds_dir):
@@ -416,6 +421,16 @@ def weekly_sales_forecast(spark, feeds_dir):
     return modeling.weekly_sales_forecast(lay.merged_sales(), lay.merged_features())
 
 
+def holiday_lift_by_department(spark, feeds_dir):
+    """Sales of each department in holiday weeks against the ordinary weeks around them."""
+    return lifts.holiday_lift(Layers(spark, feeds_dir).merged_sales())
+
+
+def markdown_lift_by_department(spark, feeds_dir):
+    """The rise of each department's weekly sales per dollar of markdown."""
+    return lifts.markdown_lift(Layers(spark, feeds_dir).fact)
+
+
 # -- stored runs ----------------------------------------------------------------
 
 def batch_load(spark, feeds_dir):

@@ -7,7 +7,8 @@ it again.  This suits tables that stay small beside the facts; those are kept
 in parts by :mod:`storeledger.plans.batch`.
 
 :class:`DimensionLoad` maintains the date and store dimension in such tables,
-one delivery at a time.
+one delivery at a time, and :class:`CsvTables` loads store and sales tables from
+plain files.
 """
 
 from __future__ import annotations
@@ -16,11 +17,14 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storeledger.operators import dimensions as dims
 from storeledger.operators import ingest, merge
 from storeledger.plans.batch import FeedReader, hadoop_path, is_complete
-from storeledger.schemas import DATE_DIM_COLUMNS, SALES_KEY, STORE_DEPT_KEY, STORE_DIM_COLUMNS
+from storeledger.schemas import (DATE_DIM_COLUMNS, SALES_FEED, SALES_KEY, STORE_DEPT_KEY, STORE_DIM_COLUMNS,
+                                 STORE_FEED, STORE_TYPE_MAX_LEN)
+from storeledger.sources.files import read_typed
 
 
 class StoredTable:
@@ -37,9 +41,9 @@ class StoredTable:
         return max((int(n.removeprefix("v=")) for n in names if is_complete(self.spark, f"{self.path}/{n}")),
                    default=None)
 
-    def read(self) -> DataFrame:
-        """The rows of the latest complete version."""
-        return self.spark.read.parquet(f"{self.path}/v={self.version()}")
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default of the latest complete one."""
+        return self.spark.read.parquet(f"{self.path}/v={self.version() if version is None else version}")
 
     def replace(self, rows: DataFrame, t: int) -> DataFrame:
         """Replace the table by ``rows``, its state after delivery ``t``."""
@@ -118,3 +122,32 @@ class DimensionLoad:
             return dims.insert_new(stored, rows, STORE_DEPT_KEY)
 
         return self.store_dim.merge(times, after).select(STORE_DIM_COLUMNS)
+
+
+class CsvTables:
+    """Typed store and sales tables loaded from comma-separated files.
+
+    Both tables switch to a new load together, once both are written.  A value
+    that doesn't fit fails the load and leaves the tables as they were.
+    """
+
+    def __init__(self, spark: SparkSession, store_dir: str):
+        self.spark = spark
+        self.stores = StoredTable(spark, f"{store_dir}/stores")
+        self.sales = StoredTable(spark, f"{store_dir}/sales")
+        self.loads = StoredTable(spark, f"{store_dir}/loads")
+
+    def load(self, stores_path: str, sales_path: str) -> None:
+        """Replace both tables by the rows of the given files or folders."""
+        load = (self.loads.version() or 0) + 1
+        without_time = lambda schema: T.StructType([f for f in schema if f.name != "loaded_at"])
+        self.stores.replace(read_typed(self.spark, stores_path, without_time(STORE_FEED),
+                                       longest={"store_type": STORE_TYPE_MAX_LEN}), load)
+        self.sales.replace(read_typed(self.spark, sales_path, without_time(SALES_FEED)), load)
+        self.loads.replace(self.spark.createDataFrame([(stores_path, sales_path)], "stores string, sales string"), load)
+
+    def sales_with_stores(self) -> DataFrame:
+        """Each loaded sales row with the type and size of its store, NULL for an unlisted one."""
+        load = self.loads.version()
+        return self.sales.read(load).join(self.stores.read(load), "store_id", "left").select(
+            *SALES_KEY, "weekly_sales", "isholiday", "store_type", "store_size")

@@ -7,11 +7,12 @@ ignored) as all-string columns; the caller types them with explicit casts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storeledger.functions.csv_fields import clean_field, strip_line_end
+from storeledger.functions.csv_fields import clean_field, parse_field, strip_line_end
+from storeledger.schemas import NULL_TOKENS
 
 
 def read_delimited(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -32,6 +33,33 @@ def read_delimited(spark: SparkSession, path: str, columns: list[str]) -> DataFr
     return df.select([clean_field(F.col(c)).alias(c) for c in columns])
 
 
+def read_typed(spark: SparkSession, path: str, schema: T.StructType, longest: dict[str, int] | None = None) -> DataFrame:
+    """Read comma-separated files positionally into typed columns, or fail.
+
+    Files are laid out as for :func:`read_delimited`.  A line with another
+    number of fields, a value that doesn't fit its type and a text with more characters than
+    ``longest`` allows for its column raise an error when the rows are read,
+    so that a table is never loaded in part.
+    """
+    texts = T.StructType([*[T.StructField(f.name, T.StringType()) for f in schema], T.StructField("_broken", T.StringType())])
+    lines = (spark.read.schema(texts).option("header", "true").option("quote", '"').option("escape", '"')
+             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_broken").csv(path))
+
+    def value(field: T.StructField) -> Column:
+        text = F.trim(field.name)
+        text = F.when(~text.isin(NULL_TOKENS), text)
+        if isinstance(field.dataType, T.StringType):
+            typed, fits = text, F.length(text) <= (longest or {}).get(field.name, 2**31 - 1)
+        else:
+            typed = parse_field(text, field.dataType.simpleString())
+            fits = typed.isNotNull()
+        problem = F.when(F.col("_broken").isNotNull(), F.concat(F.lit("wrong number of fields: "), "_broken")).when(
+            text.isNotNull() & ~fits, F.concat(F.lit(f"no valid {field.name}: "), text))
+        return F.when(problem.isNotNull(), F.raise_error(problem)).otherwise(typed).cast(field.dataType).alias(field.name)
+
+    return lines.select([value(f) for f in schema])
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Path, size and modification time of every file under ``root``.
 

@@ -52,15 +52,24 @@ def normalize(rows):
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _same_but_for_rounding(got, expected) -> bool:
+    """Whether rows are equal when their floating-point numbers may differ by one in ten billion."""
+    split = lambda r: ([repr(_norm(v)) for v in r if not isinstance(v, float)], [v for v in r if isinstance(v, float)])
+    pairs = zip(sorted(map(split, got)), sorted(map(split, expected)))
+    return len(got) == len(expected) and all(
+        a == b and len(x) == len(y) and all(math.isclose(u, v, rel_tol=1e-10) for u, v in zip(x, y))
+        for (a, x), (b, y) in pairs)
+
+
 def compare(spark_df, feeds_dir: str, name: str):
     """Return (ok, message) comparing rows as multisets, columns by position."""
     cols, expected = duckdb_rows(feeds_dir, name)
     got_cols = spark_df.columns
     if [c.lower() for c in got_cols] != [c.lower() for c in cols]:
         return False, f"columns differ: spark {got_cols} vs sql {cols}"
-    got = normalize(tuple(r) for r in spark_df.collect())
-    exp = normalize(expected)
-    if got == exp:
+    rows = [tuple(r) for r in spark_df.collect()]
+    got, exp = normalize(rows), normalize(expected)
+    if got == exp or _same_but_for_rounding(rows, expected):
         return True, f"{sum(exp.values())} rows"
     missing = list((exp - got).items())[:3]
     extra = list((got - exp).items())[:3]

@@ -2,7 +2,11 @@
 
 import os
 import tempfile
+from decimal import Decimal
 
+import pytest
+
+from storeledger.plans.tables import CsvTables
 from storeledger.sources.files import list_files, read_delimited
 
 
@@ -17,3 +21,31 @@ def test_read_delimited_tokens_quotes_and_crlf(spark):
     assert got == [(None, None, None), (None, None, "x"), ("na", "a,b", 'q"r'), ("1", "A", "151315")]
     listed = list_files(spark, folder).collect()
     assert len(listed) == 1 and listed[0].length == os.path.getsize(path)
+
+
+def test_a_typed_load_succeeds_as_a_whole_or_changes_nothing(spark):
+    folder = tempfile.mkdtemp(prefix="landing-")
+
+    def landed(name, *lines):  # made-up files
+        with open(f"{folder}/{name}", "w") as f:
+            f.write("\n".join(lines) + "\n")
+        return f"{folder}/{name}"
+
+    stores = landed("stores.csv", "a,b,c", '1," A ",150', "2,NA,null")
+    sales = landed("sales.csv", "Store,Dept,Date,Sales,Holiday", "1,7,2022-01-07,12.5,TRUE", '2,7,2022-01-07,"-3",NA', "3,7,2022-01-07,,false")
+    tables = CsvTables(spark, f"{folder}/tables")
+    tables.load(stores, sales)
+    read = lambda: sorted((r.store_id, r.weekly_sales, r.isholiday, r.store_type, r.store_size)
+                          for r in tables.sales_with_stores().collect())
+    loaded = [(1, Decimal("12.50"), True, "A", 150), (2, Decimal("-3.00"), None, None, None), (3, None, False, None, None)]
+    assert read() == loaded
+    resized = landed("resized.csv", "a,b,c", "1,B,990")
+    for bad in ("1,7,2022-01-07,many,true", "1,7,2022-13-07,1,true", "x,7,2022-01-07,1,true", "1,7,2022-01-07,123456789.00,true",
+                "1,7,2022-01-07,1,perhaps", "1,7,2022-01-07,1", "1,7,2022-01-07,1,true,5"):
+        with pytest.raises(Exception, match="no valid|wrong number"):
+            tables.load(resized, landed("bad.csv", "h,h,h,h,h", "1,8,2022-01-07,1,true", bad))
+    with pytest.raises(Exception, match="store_type"):
+        tables.load(landed("long.csv", "a,b,c", "1,elevenchars,5"), sales)
+    assert read() == loaded
+    tables.load(resized, sales)
+    assert read()[0] == (1, Decimal("12.50"), True, "B", 990)
