@@ -279,6 +279,12 @@ def comparable_sales_growth(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return monitoring.comparable_growth(Layers(spark, feeds_dir).fact)
 
 
+def sales_revisions_by_delivery(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How late rows and restatements revised the total sales of each date."""
+    lay = Layers(spark, feeds_dir)
+    return monitoring.sales_revisions(lay.history, lay.deliveries("dept_sales", "feature_lines"))
+
+
 def sales_reporting_gaps(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Runs of weeks in which a store's department reported no sales."""
     return monitoring.reporting_gaps(Layers(spark, feeds_dir).merged_sales())
@@ -457,6 +463,14 @@ def full_reload(spark, feeds_dir):
     return runs.full_reload(spark, feeds_dir, new_run_dir(spark, "full-reload"))
 
 
+def reload_differences(spark, feeds_dir):
+    """The rows in which the tables loaded delivery by delivery differ from a full rebuild."""
+    lay, rebuilt = Layers(spark, feeds_dir), new_run_dir(spark, "full-reload")
+    runs.full_reload(spark, feeds_dir, rebuilt)
+    return runs.reload_differences({"date_dim": lay.date_dim, "store_dim": lay.store_dim, "fact": lay.fact,
+                                    "gold": lay.gold}, rebuilt)
+
+
 def reports_run(spark, feeds_dir):
     """Write the ten gold report tables in one job; their row counts."""
     return runs.reports_run(spark, feeds_dir, new_run_dir(spark, "reports"))
