@@ -3,7 +3,7 @@
 Rows of a dimension are derived from the merged tables of a delivery
 (``date_dim_rows``, ``store_dim_rows``).  A stored dimension is maintained
 either by inserting only unseen keys (``insert_new``, the incremental load) or
-by a type-1 merge (``scd1_upsert``).  The ``*_over_deliveries`` functions give
+by a type-1 merge (``date_dim_upsert``, ``scd1_upsert``).  The ``*_over_deliveries`` functions give
 the table after applying every delivery in order, computed in one pass from
 the accepted rows of all deliveries instead of replaying them.
 """
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions.columns import any_differs, ts_value, date_key, holiday_text
-from storeledger.schemas import DATE_DIM_COLUMNS, STORE_DIM_COLUMNS
 
 
 def _ts(value):
@@ -143,58 +142,6 @@ def date_dim_incremental_over_deliveries(sales_versions: DataFrame) -> DataFrame
                        F.col("_t0").alias("insert_date"), F.col("_t0").alias("update_date"))
 
 
-def date_dim_upsert_over_deliveries(sales_versions: DataFrame) -> DataFrame:
-    """Type-1 date dimension after all deliveries.
-
-    Each key contributes its flag to its date from one delivery to the next
-    delivery that changes it.  Turning these spans into +1/-1 events per
-    (date, flag, delivery) and summing them gives the set of flags a date
-    carries as of every delivery; the update time is the last delivery at
-    which that set changed.  Only the per-key ordering touches all rows; the
-    rest runs on (date, delivery) aggregates.
-    """
-    key = ["store_id", "dept_id", "store_date"]
-    w = Window.partitionBy(*key).orderBy("loaded_at")
-    flag = holiday_text("isholiday")
-    v = sales_versions.select(*key, "loaded_at", flag.alias("flag"),
-                              F.lag(flag).over(w).alias("_prev"),
-                              F.row_number().over(w).alias("_rn"))
-    ev = F.when(F.col("_rn") == 1, F.array(F.struct(F.col("flag").alias("f"), F.lit(1).alias("d"))))
-    ev = ev.when(~F.col("flag").eqNullSafe(F.col("_prev")),
-                 F.array(F.struct(F.col("_prev").alias("f"), F.lit(-1).alias("d")),
-                         F.struct(F.col("flag").alias("f"), F.lit(1).alias("d"))))
-    events = (v.select("store_date", "loaded_at", F.explode(ev).alias("e"))
-              .select("store_date", "loaded_at", F.col("e.f").alias("f"), F.col("e.d").alias("d")))
-    per_t = events.groupBy("store_date", "loaded_at").agg(
-        F.sum(F.when(F.col("f") == "true", F.col("d")).otherwise(0)).alias("_dt"),
-        F.sum(F.when(F.col("f") == "false", F.col("d")).otherwise(0)).alias("_df"),
-        F.sum(F.when(F.col("f").isNull(), F.col("d")).otherwise(0)).alias("_dn"))
-    wd = Window.partitionBy("store_date").orderBy("loaded_at")
-    running = per_t.select(
-        "store_date", "loaded_at",
-        (F.sum("_dt").over(wd) > 0).alias("has_true"),
-        (F.sum("_df").over(wd) > 0).alias("has_false"),
-        (F.sum("_dn").over(wd) > 0).alias("has_null"))
-    sig = F.struct("has_true", "has_false", "has_null")
-    marked = running.select("*", F.lag(sig).over(wd).alias("_prev_sig"),
-                            F.min("loaded_at").over(Window.partitionBy("store_date")).alias("_t0"),
-                            F.max("loaded_at").over(Window.partitionBy("store_date")).alias("_tl"))
-    change = (F.col("loaded_at") == F.col("_t0")) | ~sig.eqNullSafe(F.col("_prev_sig"))
-    per_date = marked.groupBy("store_date").agg(
-        F.min("_t0").alias("insert_date"),
-        F.max(F.when(change, F.col("loaded_at"))).alias("update_date"),
-        F.max(F.when(F.col("loaded_at") == F.col("_tl"), sig)).alias("_last"))
-    flags = F.filter(F.array(F.when(F.col("_last.has_true"), F.struct(F.lit("true").alias("f"))),
-                             F.when(F.col("_last.has_false"), F.struct(F.lit("false").alias("f"))),
-                             F.when(F.col("_last.has_null"),
-                                    F.struct(F.lit(None).cast("string").alias("f")))),
-                     lambda x: x.isNotNull())
-    return per_date.select("store_date", "insert_date", "update_date",
-                           F.explode(flags).alias("_f")).select(
-        date_key("store_date").alias("date_id"), "store_date", F.col("_f.f").alias("isholiday"),
-        "insert_date", "update_date").select(DATE_DIM_COLUMNS)
-
-
 def _pair_entry_times(sales_versions: DataFrame, store_versions: DataFrame) -> DataFrame:
     """For each store-department pair: the first delivery at which both the
     pair has sales and its store is listed (when the dimension gains it)."""
@@ -238,22 +185,3 @@ def store_changes(store_versions: DataFrame) -> DataFrame:
     differs = any_differs([F.col("old_type"), F.col("old_size")],
                           [F.col("new_type"), F.col("new_size")])
     return v.where((F.col("_rn") > 1) & differs).drop("_rn")
-
-
-def store_dim_upsert_over_deliveries(sales_versions: DataFrame,
-                                     store_versions: DataFrame,
-                                     merged_stores: DataFrame) -> DataFrame:
-    """Type-1 store dimension after all deliveries.
-
-    A pair holds its store's latest attributes; insert_date is when the pair
-    entered and update_date the last store change after that, if any.
-    """
-    entry = _pair_entry_times(sales_versions, store_versions)
-    changes = store_changes(store_versions).select("store_id", F.col("loaded_at").alias("_tc"))
-    later = (entry.join(changes, "store_id").where(F.col("_tc") > F.col("_tin"))
-             .groupBy("store_id", "dept_id").agg(F.max("_tc").alias("_tu")))
-    cur = merged_stores.select("store_id", "store_type", "store_size")
-    return (entry.join(later, ["store_id", "dept_id"], "left").join(cur, "store_id")
-            .select("store_id", "dept_id", "store_type", "store_size",
-                    F.col("_tin").alias("insert_date"),
-                    F.coalesce("_tu", "_tin").alias("update_date"))).select(STORE_DIM_COLUMNS)

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from storeledger.operators import dimensions as dims
 from storeledger.operators import history as hist
-from storeledger.operators import ingest, lifts, modeling, monitoring, quality, reports
+from storeledger.operators import ingest, lifts, merge, modeling, monitoring, quality, reports
 from storeledger.plans import batch, runs
 from storeledger.plans.layers import Layers
-from storeledger.plans.tables import DimensionLoad, StoredTable
+from storeledger.plans.tables import DimensionLoad, StoredTable, store_ingested
 from storeledger.schemas import HISTORY_COLUMNS
 from storeledger.session import new_run_dir
 from storeledger.streaming import feeds as streaming
@@ -47,18 +47,18 @@ def _dimension_load(spark: SparkSession, feeds_dir: str, overwrite: bool) -> Dim
 # -- ingest -----------------------------------------------------------------
 
 def ingest_stores(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Typed raw store rows of every delivery (rejected rows quarantined)."""
-    return Layers(spark, feeds_dir).stores_in.accepted
+    """Typed raw store rows of every delivery, stored beside the rejected ones."""
+    return store_ingested(Layers(spark, feeds_dir).stores_in, new_run_dir(spark, "ingest-stores"))
 
 
 def ingest_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Typed raw sales rows of every delivery, exact repeats counted once."""
-    return Layers(spark, feeds_dir).sales_in.accepted
+    return store_ingested(Layers(spark, feeds_dir).sales_in, new_run_dir(spark, "ingest-sales"))
 
 
 def ingest_features(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Typed store-week feature rows parsed from the delivered CSV lines."""
-    return Layers(spark, feeds_dir).features_in.accepted
+    return store_ingested(Layers(spark, feeds_dir).features_in, new_run_dir(spark, "ingest-features"))
 
 
 def landing_files(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -77,7 +77,10 @@ def quarantine_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def raw_stores_merge(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The raw store table after every delivery: each store's latest row."""
-    return Layers(spark, feeds_dir).merged_stores()
+    read = batch.feed_reader(spark, feeds_dir)
+    table = StoredTable(spark, new_run_dir(spark, "raw-stores"))
+    return table.merge(Layers(spark, feeds_dir).deliveries("store_feed"), lambda stored, t: merge.upsert(
+        stored, ingest.ingest_stores(read("store_feed", t)).accepted, ["store_id"]))
 
 
 def raw_sales_merge(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -250,7 +253,8 @@ def check_store_type_values(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def check_suite(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Every declared check as one table of failure counts."""
     lay = Layers(spark, feeds_dir)
-    return quality.check_suite(spark, lay.date_dim, lay.store_dim, lay.fact)
+    results = quality.check_suite(spark, lay.date_dim, lay.store_dim, lay.fact).withColumn("run_at", F.current_timestamp())
+    return monitoring.store_check_results(results, new_run_dir(spark, "check-suite")).drop("run_at")
 
 
 # -- following the load ---------------------------------------------------------

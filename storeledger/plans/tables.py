@@ -65,6 +65,18 @@ class StoredTable:
         return self.read()
 
 
+def store_ingested(rows: ingest.IngestResult, store_dir: str) -> DataFrame:
+    """Store the accepted and the rejected rows of a feed, one folder per delivery, and return the accepted.
+
+    A delivery that was stored before is replaced, others stay.
+    """
+    for name, part in (("accepted", rows.accepted), ("quarantine", rows.rejected)):
+        (part.withColumn("t", F.unix_micros("loaded_at")).hint("rebalance", "t").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("t").parquet(f"{store_dir}/{name}"))
+    # With its schema, since there are no files if nothing was accepted.
+    return rows.accepted.sparkSession.read.schema(rows.accepted.schema).parquet(f"{store_dir}/accepted").drop("t")
+
+
 class DimensionLoad:
     """The date and store dimension, merged delivery by delivery.
 

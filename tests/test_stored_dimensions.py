@@ -6,7 +6,8 @@ from decimal import Decimal
 
 import pytest
 
-from storeledger.plans.tables import DimensionLoad, StoredTable
+from storeledger.operators import ingest
+from storeledger.plans.tables import DimensionLoad, StoredTable, store_ingested
 from storeledger.sources.feeds import FEEDS
 
 DAY = 86_400_000_000
@@ -71,3 +72,12 @@ def test_a_stopped_write_leaves_the_version_before_it(spark):
     assert (table.version(), table.read().count()) == (1, 3)
     assert table.merge([1, 2], lambda stored, t: stored.limit(2)).count() == 2
     assert table.version() == 2
+
+
+def test_ingested_deliveries_are_stored_beside_what_was_rejected(spark, read):
+    path = tempfile.mkdtemp(prefix="ingest-")
+    for t in (DAY, 2 * DAY, 2 * DAY):  # the last one again
+        store_ingested(ingest.ingest_stores(read("store_feed", t)), path)
+    assert spark.read.parquet(f"{path}/accepted").groupBy("t").count().orderBy("t").collect() == [(DAY, 1), (2 * DAY, 2)]
+    nothing = store_ingested(ingest.ingest_stores(read("store_feed", DAY).limit(0)), tempfile.mkdtemp(prefix="ingest-"))
+    assert nothing.count() == 0
