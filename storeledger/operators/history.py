@@ -6,9 +6,8 @@ keeps one version per key and period of unchanged measures, with validity
 
 ``scd2_init`` / ``scd2_apply`` maintain a stored history one delivery at a
 time.  ``history_over_deliveries`` gives the history after every delivery in
-one pass: it builds each key's timeline of sales and feature versions, carries
-the latest of each forward with window functions partitioned by the fact key,
-and opens a version wherever the ten measures change.
+one pass: sales and features are first reduced to the periods in which they
+stay the same, and every overlap of two such periods is a version.
 """
 
 from __future__ import annotations
@@ -27,6 +26,11 @@ _FEATURE_TO_FACT = {"fuel_price": "fuel_price", "temperature": "store_temperatur
                     **{m: m for m in MARKDOWNS}}
 
 
+# Up to so many different feature rows of a store-week, each is compared with
+# each period of a sales row; beyond it, a timeline per fact key is cheaper.
+MAX_COMPARED_PERIODS = 16
+
+
 def _ts(value):
     return ts_value(value)
 
@@ -106,6 +110,20 @@ def delivery_events(sales_versions: DataFrame, feature_versions: DataFrame) -> D
             .unionByName(feats.select(*SALES_KEY, "loaded_at", F.lit(None).cast(s_type).alias("_s"), "_f")))
 
 
+def _periods(versions: DataFrame, key: list[str], values: list[str]) -> DataFrame:
+    """Each key's periods ``[_from, _to)`` of equal values; the last one has a NULL ``_to``."""
+    w = Window.partitionBy(*key).orderBy("loaded_at")
+    compared = versions.select(*key, *values, "loaded_at", F.lag(F.struct(*values)).over(w).alias("_p"))
+    starts = compared.where(F.col("_p").isNull() | any_differs(
+        [F.col(c) for c in values], [F.col(f"_p.{c}") for c in values]))
+    return starts.select(*key, *values, F.col("loaded_at").alias("_from"), F.lead("loaded_at").over(w).alias("_to"))
+
+
+def _more_than(n: int, rows: DataFrame) -> DataFrame:
+    """The store-weeks with more than ``n`` rows."""
+    return rows.groupBy(*STORE_WEEK_KEY).count().where(F.col("count") > n).select(*STORE_WEEK_KEY)
+
+
 def history_over_deliveries(sales_versions: DataFrame, feature_versions: DataFrame) -> DataFrame:
     """The version history after applying every delivery in order.
 
@@ -114,6 +132,42 @@ def history_over_deliveries(sales_versions: DataFrame, feature_versions: DataFra
     store-week and delivery.  A key's source row as of t is its latest sales
     row and its store-week's latest feature row up to t; it exists once both
     exist.  Because merged tables never lose keys, no key goes missing.
+
+    Wherever one period of a key's sales or features ends and the next begins,
+    a measure changes, so the overlaps are the versions and need no further
+    comparison.  Features, which all departments of a store-week share, are
+    joined last and never sorted with the sales.
+    """
+    # Store and date lead the window's key, so its order serves the join too.
+    sales = _periods(
+        sales_versions.select(*SALES_KEY, F.col("weekly_sales").alias("store_weekly_sales"), "loaded_at")
+        .repartition(*STORE_WEEK_KEY), [*STORE_WEEK_KEY, "dept_id"], ["store_weekly_sales"])
+    features = _periods(
+        feature_versions.select(*STORE_WEEK_KEY, *[F.col(r).alias(c) for r, c in _FEATURE_TO_FACT.items()], "loaded_at")
+        .repartition(*STORE_WEEK_KEY), STORE_WEEK_KEY, FACT_FEATURES).withColumnsRenamed({"_from": "_f_from", "_to": "_f_to"})
+    often = _more_than(MAX_COMPARED_PERIODS, feature_versions)
+    restated = not often.isEmpty()
+    if restated:
+        often = _more_than(MAX_COMPARED_PERIODS, features)  # fewer, if the same rows are sent again and again
+        features = features.join(often, STORE_WEEK_KEY, "left_anti")
+    overlap = ((F.col("_to").isNull() | (F.col("_f_from") < F.col("_to")))
+               & (F.col("_f_to").isNull() | (F.col("_from") < F.col("_f_to"))))
+    versions = sales.join(features, STORE_WEEK_KEY).where(overlap).select(
+        *SALES_KEY, *FACT_MEASURES, F.greatest("_from", "_f_from").alias("valid_from"),
+        F.least("_to", "_f_to").alias("valid_to"))  # least() passes over NULL, the end of an open period
+    if restated:
+        versions = versions.unionByName(_timeline_versions(
+            sales_versions.join(often, STORE_WEEK_KEY, "left_semi"), feature_versions.join(often, STORE_WEEK_KEY, "left_semi")))
+    return versions.select(*[F.col(c) for c in FACT_SOURCE_COLUMNS[:-2]],
+                           F.col("valid_from").alias("insert_date"),
+                           F.col("valid_from").alias("update_date"),
+                           "valid_from", "valid_to")
+
+
+def _timeline_versions(sales_versions: DataFrame, feature_versions: DataFrame) -> DataFrame:
+    """The versions of fact keys from one timeline of sales and features per key.
+
+    Its work grows with the deliveries of a key, however often both change.
     """
     events = delivery_events(sales_versions, feature_versions)
     # A RANGE frame makes every event of one delivery see all of that
@@ -132,13 +186,8 @@ def history_over_deliveries(sales_versions: DataFrame, feature_versions: DataFra
     cmp = present.select("*", prev.alias("_p"))
     starts = cmp.where(F.col("_p").isNull() | any_differs(
         [F.col(c) for c in FACT_MEASURES], [F.col(f"_p.{c}") for c in FACT_MEASURES]))
-    versions = starts.select(
-        *SALES_KEY, *FACT_MEASURES, F.col("loaded_at").alias("valid_from"),
-        F.lead("loaded_at").over(w).alias("valid_to"))
-    return versions.select(*[F.col(c) for c in FACT_SOURCE_COLUMNS[:-2]],
-                           F.col("valid_from").alias("insert_date"),
-                           F.col("valid_from").alias("update_date"),
-                           "valid_from", "valid_to")
+    return starts.select(*SALES_KEY, *FACT_MEASURES, F.col("loaded_at").alias("valid_from"),
+                         F.lead("loaded_at").over(w).alias("valid_to"))
 
 
 def history_changes(history: DataFrame, delivery_list: list) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storeledger.functions.columns import strip_whitespace
 from storeledger.functions.csv_fields import (clean_field, parse_field, parse_whole_number,
@@ -28,26 +29,38 @@ class IngestResult:
     rejected: DataFrame  # feed, loaded_at, reason, record (the input row as JSON text)
 
 
+def _states(df: DataFrame, value: str) -> list:
+    """Conditions of which exactly one holds in every row: NULL, or what else is told apart by a flag."""
+    c = F.col(value)
+    return [c.isNull(), c, ~c] if df.schema[value].dataType == T.BooleanType() else [c.isNull(), c.isNotNull()]
+
+
 def _single_value(df: DataFrame, key: list[str], values: list[str]):
     """Group rows by key: the shared value when all copies agree, else ambiguous.
 
     Returns (agreed, ambiguous_keys).  Copies agree when, for every value
     column, its minimum equals its maximum and it is NULL in none or all of
-    the rows.  These are fixed-width aggregates, so Spark hash-aggregates them
-    and combines partial results before the shuffle.
+    the rows.  Which columns were NULL, and what boolean columns held, is
+    gathered in the bits of one number, so the partial results that are
+    combined before the shuffle and sent through it stay narrow.
     """
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    bits, aggs, agree, shared = [], [], None, []
     for v in values:
-        aggs += [F.min(v).alias(f"_lo_{v}"), F.max(v).alias(f"_hi_{v}"), F.count(v).alias(f"_c_{v}")]
-    g = df.groupBy(*key).agg(*aggs)
-    agree = None
-    for v in values:
-        ok = (((F.col(f"_c_{v}") == 0) | (F.col(f"_c_{v}") == F.col("_n")))
-              & F.col(f"_lo_{v}").eqNullSafe(F.col(f"_hi_{v}")))
+        states = _states(df, v)
+        first = len(bits)
+        bits += states
+        held = [F.col("_seen").bitwiseAND(F.lit(1 << (first + i))) != 0 for i in range(len(states))]
+        ok = sum((h.cast("int") for h in held[1:]), held[0].cast("int")) == 1
+        if len(states) == 3:
+            shared.append(F.when(~held[0], held[1]).alias(v))
+        else:
+            aggs += [F.min(v).alias(f"_lo_{v}"), F.max(v).alias(f"_hi_{v}")]
+            ok = ok & F.col(f"_lo_{v}").eqNullSafe(F.col(f"_hi_{v}"))
+            shared.append(F.col(f"_lo_{v}").alias(v))
         agree = ok if agree is None else agree & ok
-    agreed = g.where(agree).select(*key, *[F.col(f"_lo_{v}").alias(v) for v in values])
-    ambiguous = g.where(~agree).select(*key)
-    return agreed, ambiguous
+    seen = [F.when(F.coalesce(state, F.lit(False)), F.lit(1 << i)).otherwise(F.lit(0)) for i, state in enumerate(bits)]
+    g = df.groupBy(*key).agg(F.bit_or(sum(seen[1:], seen[0]).cast("bigint")).alias("_seen"), *aggs)
+    return g.where(agree).select(*key, *shared), g.where(~agree).select(*key)
 
 
 def _quarantine(df: DataFrame, feed: str, reason, columns: list[str]) -> DataFrame:

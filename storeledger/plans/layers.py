@@ -69,11 +69,9 @@ class Layers:
 
     @cached_property
     def sales_versions(self) -> DataFrame:
-        # Accepted rows (copies already combined before any shuffle, so a
-        # heavily repeated row never lands whole in one task), partitioned once
-        # by store-week: the latest-row merge, the join to features and the
-        # history window all group by keys that contain it.
-        return self.sales_in.accepted.repartition(*STORE_WEEK_KEY)
+        # Stored once per job: the merge, both dimensions and the history read
+        # different columns of them, and would each ingest the feed again.
+        return materialize(self.sales_in.accepted, "sales-versions")
 
     @cached_property
     def features_in(self) -> ingest.IngestResult:
@@ -83,9 +81,10 @@ class Layers:
     def _feature_versions(self):
         return merge.feature_versions(self.features_in.accepted)
 
-    @property
+    @cached_property
     def feature_versions(self) -> DataFrame:
-        return self._feature_versions[0]
+        # Stored once per job, since parsing the lines is the costly part.
+        return materialize(self._feature_versions[0], "feature-versions")
 
     @property
     def feature_conflicts(self) -> DataFrame:
@@ -96,10 +95,11 @@ class Layers:
         return merge.latest_as_of(self.stores_in.accepted, ["store_id"], as_of)
 
     def merged_sales(self, as_of=None) -> DataFrame:
-        return merge.latest_as_of(self.sales_versions, SALES_KEY, as_of)
+        # Partitioned by store-week, which the join to features reuses.
+        return merge.latest_as_of(self.sales_versions.repartition(*STORE_WEEK_KEY), SALES_KEY, as_of)
 
     def merged_features(self, as_of=None) -> DataFrame:
-        return merge.latest_as_of(self.feature_versions, STORE_WEEK_KEY, as_of)
+        return merge.latest_as_of(self.feature_versions.repartition(*STORE_WEEK_KEY), STORE_WEEK_KEY, as_of)
 
     # -- dimensions --------------------------------------------------------
     @cached_property
@@ -111,8 +111,8 @@ class Layers:
 
     @cached_property
     def store_dim(self) -> DataFrame:
-        return dims.store_dim_incremental_over_deliveries(self.sales_versions,
-                                                          self.stores_in.accepted)
+        return materialize(dims.store_dim_incremental_over_deliveries(self.sales_versions, self.stores_in.accepted),
+                           "store-dim")
 
     # -- history and fact --------------------------------------------------
     @cached_property
