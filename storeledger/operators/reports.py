@@ -244,12 +244,14 @@ def box_stats(df: DataFrame, whis: float = 1.5, exact: bool = True) -> DataFrame
 
 def box_outliers(df: DataFrame, whis: float = 1.5) -> DataFrame:
     """Every row whose weekly sales lie strictly beyond its store type's fences."""
-    vc = value_counts(_type_values(df), ["store_type"])
+    # Stored, since the fences and the final filter would each compute ``df`` again.
+    rows = materialize(_not_null(df, "store_type", SALES).select(
+        "store_type", "store_id", "dept_id", "store_date", "isholiday", SALES), "box-rows")
+    vc = value_counts(_type_values(rows), ["store_type"])
     q = order_statistics(vc, ["store_type"], probs=(0.25, 0.75))
     stats = _fences(q.select("store_type", F.col("q0").alias("q1"), F.col("q1").alias("q3")), whis)
     stats = bounded_broadcast(materialize(stats.select("store_type", "_lf", "_uf"), "box-fences"),
                               GROUP_STATS_BROADCAST_MAX_ROWS)
-    rows = _not_null(df, "store_type", SALES).join(stats, "store_type")
     v = F.col(SALES).cast("double")
-    return rows.where((v < F.col("_lf")) | (v > F.col("_uf"))).select(
+    return rows.join(stats, "store_type").where((v < F.col("_lf")) | (v > F.col("_uf"))).select(
         "store_type", "store_id", "dept_id", "store_date", "isholiday", SALES)
