@@ -224,7 +224,8 @@ def box_stats(df: DataFrame, whis: float = 1.5, exact: bool = True) -> DataFrame
         vc = value_counts(_type_values(df), ["store_type"])
         q = order_statistics(vc, ["store_type"])
     else:
-        values = _type_values(df)
+        # Stored, since the sketches and the counts would each compute ``df`` again.
+        values = materialize(_type_values(df), "box-values")
         q = approx_quartiles(values, ["store_type"])
         vc = values.groupBy("store_type", "v").agg(F.count(F.lit(1)).alias("c"))
     stats = _fences(q.select("store_type", "n", F.col("q0").alias("q1"), F.col("q1").alias("median"),
