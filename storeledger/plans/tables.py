@@ -21,9 +21,10 @@ from pyspark.sql import types as T
 
 from storeledger.operators import dimensions as dims
 from storeledger.operators import ingest, merge
-from storeledger.plans.batch import FeedReader, hadoop_path, is_complete
+from storeledger.plans.batch import FeedReader, feed_reader, hadoop_path, is_complete
 from storeledger.schemas import (DATE_DIM_COLUMNS, SALES_FEED, SALES_KEY, STORE_DEPT_KEY, STORE_DIM_COLUMNS,
                                  STORE_FEED, STORE_TYPE_MAX_LEN)
+from storeledger.session import new_run_dir
 from storeledger.sources.files import read_typed
 
 
@@ -163,3 +164,13 @@ class CsvTables:
         load = self.loads.version()
         return self.sales.read(load).join(self.stores.read(load), "store_id", "left").select(
             *SALES_KEY, "weekly_sales", "isholiday", "store_type", "store_size")
+
+
+def store_version(spark: SparkSession, table: str, rows: DataFrame, t: int) -> DataFrame:
+    """Store a table's rows after delivery ``t`` in a new folder of the run."""
+    return StoredTable(spark, new_run_dir(spark, table)).replace(rows, t)
+
+
+def dimension_load(spark: SparkSession, feeds_dir: str, overwrite: bool) -> DimensionLoad:
+    """Dimensions of the landed feeds, kept in a new folder of the run."""
+    return DimensionLoad(spark, new_run_dir(spark, "dimensions"), feed_reader(spark, feeds_dir), overwrite)
