@@ -7,6 +7,8 @@ from decimal import Decimal
 import pytest
 
 from storeledger.plans.tables import CsvTables
+from storeledger.session import MOST_SPLIT_BYTES, SPLIT_SETTING
+from storeledger.sources.feeds import read_feed
 from storeledger.sources.files import list_files, read_delimited
 
 
@@ -49,3 +51,15 @@ def test_a_typed_load_succeeds_as_a_whole_or_changes_nothing(spark):
     assert read() == loaded
     tables.load(resized, sales)
     assert read()[0] == (1, Decimal("12.50"), True, "B", 990)
+
+
+def test_feeds_are_read_in_small_splits(spark, small):
+    before = spark.conf.get(SPLIT_SETTING)
+    try:
+        for asked, used in (("128MB", str(MOST_SPLIT_BYTES)), ("1g", str(MOST_SPLIT_BYTES)), ("134217728b", str(MOST_SPLIT_BYTES)),
+                            ("4m", "4m"), ("100000", "100000")):
+            spark.conf.set(SPLIT_SETTING, asked)
+            read_feed(spark, small, "dept_sales")
+            assert spark.conf.get(SPLIT_SETTING) == used
+    finally:
+        spark.conf.set(SPLIT_SETTING, before)
