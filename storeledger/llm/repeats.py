@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from storeledger.llm.batches import bound_batches
 from storeledger.llm.hashing import PartHashes, mixed
 from storeledger.llm.rows import with_row_numbers
-from storeledger.llm.suffixes import common_prefix, sort_suffixes
+from storeledger.llm.suffixes import ranked_suffixes
 from storeledger.session import materialize
 
 LENGTH = 100
@@ -181,12 +181,10 @@ def _repeats_among(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
     text = b"".join(r[3] for r in rows)
     sizes = np.array([len(r[3]) for r in rows])
     offsets = np.cumsum(sizes) - sizes
-    order = sort_suffixes(text, LENGTH)
+    order, group = ranked_suffixes(text, LENGTH)
     owner = np.searchsorted(offsets, order, "right") - 1
     whole = order + LENGTH <= offsets[owner] + sizes[owner]
-    order, owner = order[whole], owner[whole]
-    equal = common_prefix(text, order[:-1], order[1:], LENGTH) >= LENGTH
-    group = np.cumsum(np.concatenate([[True], ~equal])[:len(order)])
+    order, owner, group = order[whole], owner[whole], group[whole]
     ids = np.array([r[1] for r in rows])[owner]
     starts = np.array([r[2] for r in rows])[owner] + order - offsets[owner]
     by = np.lexsort((starts, ids, group))

@@ -1,65 +1,47 @@
-"""Suffix arrays by two-stage sorting, for texts of a bounded size."""
+"""Suffix arrays by prefix doubling, for texts of a bounded size."""
 
 from __future__ import annotations
 
 import numpy as np
 
+#: So many bytes, and the end of the text, fit in one number.
+FIRST = 7
+
 
 def sort_suffixes(text: bytes, depth: int) -> np.ndarray:
-    """The starts of all suffixes of ``text`` in the order of their first ``depth`` bytes.
+    """The starts of all suffixes of ``text`` in the order of their first ``depth`` bytes."""
+    return ranked_suffixes(text, depth)[0]
 
-    Only suffixes smaller than their successor are sorted directly.  A scan
-    over the buckets of first bytes then places every other suffix right when
-    its successor, which comes earlier, has been placed.
-    """
-    n = len(text)
-    data = np.frombuffer(text, np.uint8)
-    if n < 2:
-        return np.arange(n)
-    # Whether a suffix is smaller than the next is decided by the first byte that differs from it.
-    change = np.flatnonzero(data[1:] != data[:-1])
-    next_change = np.searchsorted(change, np.arange(n))
-    rises = np.append(data[1:] > data[:-1], False)
-    smaller = np.zeros(n, bool)
-    inside = next_change < len(change)
-    smaller[inside] = rises[change[next_change[inside]]]
-    direct = sorted(np.flatnonzero(smaller).tolist(), key=lambda i: text[i:i + depth])
-    direct = np.array(direct, np.int64)
-    edges = np.searchsorted(data[direct], np.arange(257))
-    induced: list[list[np.ndarray]] = [[] for _ in range(256)]
-    induced[text[-1]].append(np.array([n - 1]))  # follows from the empty suffix
-    out = []
-    for byte in range(256):
-        bucket = []
-        level = np.concatenate(induced[byte]) if induced[byte] else np.zeros(0, np.int64)
-        while len(level):  # within a bucket, runs of the same byte place each other
-            bucket.append(level)
-            before = level[level > 0] - 1
-            level = before[~smaller[before] & (data[before] == byte)]
-        bucket.append(direct[edges[byte]:edges[byte + 1]])
-        placed = np.concatenate(bucket)
-        out.append(placed)
-        before = placed[placed > 0] - 1
-        before = before[~smaller[before] & (data[before] > byte)]
-        order = np.argsort(data[before], kind="stable")
-        before = before[order]
-        starts = np.flatnonzero(np.diff(data[before], prepend=-1, n=1) != 0) if len(before) else []
-        for part in np.split(before, starts[1:]) if len(before) else []:
-            induced[data[part[0]]].append(part)
-    return np.concatenate(out)
 
+def ranked_suffixes(text: bytes, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of all suffixes in the order of their first ``depth`` bytes, and a rank for each.
 
-def common_prefix(text: bytes, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
-    """How many bytes, up to ``most``, the suffixes at ``a`` and at ``b`` have in common."""
-    data = np.frombuffer(text, np.uint8)
-    length = np.zeros(len(a), np.int64)
-    open_ = np.arange(len(a))
-    for i in range(most):
-        x, y = a[open_] + i, b[open_] + i
-        inside = (x < len(data)) & (y < len(data))
-        open_, x, y = open_[inside], x[inside], y[inside]
-        open_ = open_[data[x] == data[y]]
-        if not len(open_):
+    Suffixes that agree in those bytes have the same rank.  Once they are sorted
+    by some first bytes, their ranks sort them by twice as many: a suffix goes on with
+    the one that starts so many bytes later.  Only those still equal are sorted again.
+    """
+    n = len(text)
+    known = min(FIRST, depth)
+    symbols = np.zeros(n + known, np.int64)  # 0 stands for the end, before all bytes
+    symbols[:n] = np.frombuffer(text, np.uint8)
+    symbols[:n] += 1
+    keys = np.zeros(n, np.int64)
+    for i in range(known):
+        keys = keys * 257 + symbols[i:i + n]
+    order = np.argsort(keys)
+    ranks = np.zeros(n + depth, np.int64)  # 0 after the end
+    places, keys = np.arange(n), keys[order]
+    while len(places):
+        new = np.ones(len(places), bool)
+        new[1:] = keys[1:] != keys[:-1]
+        ranks[order[places]] = places[np.maximum.accumulate(np.where(new, np.arange(len(places)), 0))] + 1
+        if known == depth:
             break
-        length[open_] += 1
-    return length
+        places = places[~(new & np.append(new[1:], True))]
+        step = min(known, depth - known)
+        starts = order[places]
+        keys = ranks[starts] << 32 | ranks[starts + step]
+        by = np.argsort(keys)
+        order[places], keys = starts[by], keys[by]
+        known += step
+    return order, ranks[order]

@@ -15,7 +15,7 @@ from storeledger.llm.neighbours import nearest_neighbours
 from storeledger.llm.quality import binomial_tail, quality_verdicts, text_measures
 from storeledger.llm.repeats import repeat_report
 from storeledger.llm.secrets import find_secrets, redact_secrets, secret_report
-from storeledger.llm.suffixes import sort_suffixes
+from storeledger.llm.suffixes import ranked_suffixes, sort_suffixes
 from storeledger.session import materialize
 from pyspark.sql import functions as F
 
@@ -53,6 +53,16 @@ def test_suffixes_are_sorted():
         assert sort_suffixes(text, 100).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_suffixes_have_equal_ranks_if_their_first_bytes_are_equal():
+    draw = random.Random(2)
+    for depth in (1, 7, 10, 30):
+        text = bytes(draw.choices(b"ab\x00", k=400)) * 2
+        order, ranks = ranked_suffixes(text, depth)
+        first = [text[i:i + depth] for i in order]
+        assert first == sorted(first)
+        assert [a == b for a, b in zip(ranks, ranks[1:])] == [a == b for a, b in zip(first, first[1:])]
+
+
 def test_repeats_match_a_plain_scan(docs, texts):
     got = {r.doc_id: r for r in repeat_report(docs).collect()}
     seen = set()
