@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from storeledger import session
 from storeledger.plans.tables import CsvTables
 from storeledger.session import MOST_SPLIT_BYTES, SPLIT_SETTING
 from storeledger.sources.feeds import read_feed
@@ -63,3 +64,26 @@ def test_feeds_are_read_in_small_splits(spark, small):
             assert spark.conf.get(SPLIT_SETTING) == used
     finally:
         spark.conf.set(SPLIT_SETTING, before)
+
+
+def test_larger_feeds_are_shuffled_in_more_partitions(spark, tmp_path, monkeypatch):
+    settings = [session.PARTITIONS_SETTING, session.SHUFFLED_SETTING]
+    before = [spark.conf.get(s, None) for s in settings]
+    try:
+        spark.conf.unset(session.PARTITIONS_SETTING)
+        spark.conf.set(session.SHUFFLED_SETTING, "64MB")
+        rows = spark.range(3000).selectExpr(
+            "id as store_id", "id as dept_id", "date'2024-01-05' as store_date", "cast(id as decimal(10,2)) as weekly_sales",
+            "false as isholiday", "timestamp'2024-01-08 04:00:00' as loaded_at")
+        rows.write.parquet(f"{tmp_path}/dept_sales.parquet")
+        monkeypatch.setattr(session, "FEED_BYTES_A_PARTITION", 64)
+        read_feed(spark, str(tmp_path), "dept_sales")
+        raised = int(spark.conf.get(session.PARTITIONS_SETTING))
+        assert raised > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert spark.conf.get(session.SHUFFLED_SETTING) == str(session.MOST_SHUFFLED_BYTES)
+        monkeypatch.setattr(session, "FEED_BYTES_A_PARTITION", 1 << 20)
+        read_feed(spark, str(tmp_path), "dept_sales")  # never lowered
+        assert int(spark.conf.get(session.PARTITIONS_SETTING)) == raised
+    finally:
+        for setting, value in zip(settings, before):
+            spark.conf.unset(setting) if value is None else spark.conf.set(setting, value)
