@@ -102,16 +102,21 @@ def load_plain_tokenizer(tokenizer_json: str) -> Tokenizer:
 
 
 class ChunkEncoder:
-    """Encodes texts, keeping the ids of recent chunks."""
+    """Encodes texts, keeping the ids of recent chunks.
 
-    def __init__(self, tokenizer_json: str) -> None:
-        self.tokenizer_json, self.tokenizer = tokenizer_json, load_tokenizer(tokenizer_json)
+    The tokenizer's JSON is needed only for texts with about a million blanks in a row.
+    """
+
+    def __init__(self, tokenizer: tiktoken.Encoding, tokenizer_json: str | None = None) -> None:
+        self.tokenizer, self.tokenizer_json = tokenizer, tokenizer_json
         self.known, self.chars = {}, 0
 
     def encode_piece(self, piece: str) -> np.ndarray:
         try:
             return self.tokenizer.encode_to_numpy(piece, allowed_special="all").astype("<u4")
         except ValueError:  # its pattern gives up on a million blanks in a row
+            if self.tokenizer_json is None:
+                raise
             plain = load_plain_tokenizer(self.tokenizer_json)
             return np.array(plain.encode(piece, add_special_tokens=False).ids, "<u4")
 
@@ -172,7 +177,7 @@ def _map_encoded(docs: DataFrame, tokenizer_json: str, text_col: str, columns: d
                          *[F.lit(None).cast(kind).alias(c) for c, (kind, _) in columns.items()]).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(shared.value)
+        encoder = ChunkEncoder(load_tokenizer(shared.value), shared.value)
         types = {"long": pa.int64(), "string": pa.string(), "array<int>": pa.list_(pa.int32())}
         for batch in batches:
             at = 0

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.llm.batches import bound_batches
-from storeledger.llm.bpe import ChunkEncoder, groups
+from storeledger.llm.bpe import ChunkEncoder, groups, load_tokenizer
 from storeledger.session import materialize
 
 SIZE = 2048
@@ -39,7 +39,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, size: int = SIZE, end_id:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(shared.value)
+        encoder = ChunkEncoder(load_tokenizer(shared.value), shared.value)
         for batch in batches:
             at = 0
             for texts in groups([t or "" for t in batch.column(1).to_pylist()]):
