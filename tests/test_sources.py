@@ -87,3 +87,18 @@ def test_larger_feeds_are_shuffled_in_more_partitions(spark, tmp_path, monkeypat
     finally:
         for setting, value in zip(settings, before):
             spark.conf.unset(setting) if value is None else spark.conf.set(setting, value)
+
+
+def test_partitions_grow_where_small_ones_are_not_joined(spark, tmp_path, monkeypatch):
+    settings = ["spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions", session.SHUFFLED_SETTING]
+    before = [spark.conf.get(s) for s in settings]
+    try:
+        spark.conf.set(settings[0], "false")
+        rows = spark.range(3000)
+        rows.write.parquet(f"{tmp_path}/rows.parquet")
+        monkeypatch.setattr(session, "FEED_BYTES_A_PARTITION", 64)
+        session.bound_shuffles(spark, f"{tmp_path}/rows.parquet")
+        assert rows.repartition("id").rdd.getNumPartitions() > int(before[1])
+    finally:
+        for setting, value in zip(settings, before):
+            spark.conf.set(setting, value)
